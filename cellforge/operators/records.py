@@ -101,12 +101,12 @@ def cells_to_records(cells: DataFrame, qualifiers: list[str],
                      key: str = "row_key") -> DataFrame:
     """One wide record per row key, one column per qualifier.
 
-    A qualifier without a cell is null.  The pivot values are given, so Spark
+    A qualifier without a cell is null; a key whose cells all lie outside
+    the list still gives a record.  The pivot values are given, so Spark
     needs no extra pass to find them, and the aggregation is partial on the
     map side.
     """
-    return (cells.where(F.col("qualifier").isin(list(qualifiers)))
-                 .groupBy(key)
+    return (cells.groupBy(key)
                  .pivot("qualifier", list(qualifiers))
                  .agg(F.first("cell_value", ignorenulls=True)))
 

@@ -142,7 +142,7 @@ def load_cells(spark: SparkSession, cells: DataFrame, table: CellTable, files_di
                version: int, replace_loads: bool = True,
                staging: tuple[str, str] | None = None) -> int:
     """Write cell files, then swap in staging (if any) and bulk-load them."""
-    write_cell_files(cells, files_dir, repartition=False)
+    write_cell_files(cells, files_dir, version=version, repartition=False)
     swap = fs.DirectorySwap(spark)
     try:
         if staging is not None:

@@ -16,7 +16,7 @@ from ..operators.regions import Region, region_of
 from . import fs
 
 CELL_FILE_SCHEMA = ("row_key string, family string, qualifier string, "
-                    "cell_value string, region_id int")
+                    "cell_value string, version long, region_id int")
 SORT = ["region_id", "row_key", "family", "qualifier"]
 
 
@@ -27,18 +27,20 @@ def range_partition(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartitionByRange(n, "region_id", "row_key")
 
 
-def write_cell_files(cells: DataFrame, path: str, repartition: bool = True,
-                     partitions: int | None = None) -> str:
+def write_cell_files(cells: DataFrame, path: str, version: int | None = None,
+                     repartition: bool = True, partitions: int | None = None) -> str:
     """Replace ``path`` with the cells as sorted files, one directory per region.
 
     ``cells`` carry ``region_id``.  With ``repartition`` the cells are first
     range-partitioned on (region, key); a caller that already partitioned
-    the records that way passes ``False`` and no second shuffle happens.  The
-    files are written next to ``path`` and swapped in whole.
+    the records that way passes ``False`` and no second shuffle happens.
+    Every cell carries ``version`` (null when not given).  The files are
+    written next to ``path`` and swapped in whole.
     """
     spark = cells.sparkSession
     data = range_partition(cells, partitions) if repartition else cells
-    data = data.select("row_key", "family", "qualifier", "cell_value", "region_id") \
+    data = data.select("row_key", "family", "qualifier", "cell_value",
+                       F.lit(version).cast("long").alias("version"), "region_id") \
                .sortWithinPartitions(*SORT)
     tmp = fs.sibling(path, "incoming")
     data.write.partitionBy("region_id").parquet(tmp)

@@ -1,19 +1,23 @@
 """The versioned target table on disk.
 
 A table is a directory of Parquet cell files laid out as
-``version=<v>/batch=<b>/region_id=<r>/part-*.parquet``:
-
-* ``version`` is the cell version, by default the load's data date;
-* ``batch`` orders loads that wrote the same version: 0 holds entries
-  brought in from elsewhere (an existing store), every load adds the next
-  number, and at an equal version the higher batch is the later write;
+``batch=<b>/region_id=<r>/part-*.parquet`` holding
+``row_key, family, qualifier, cell_value, version``:
+
+* ``version`` is the cell version, by default the load's data date; it is a
+  column, not a directory, because versions stamped by a wall clock are as
+  many as the writes;
+* ``batch`` orders loads: 0 holds entries brought in from elsewhere (an
+  existing store or a compaction), every load adds the next number, and at an
+  equal version the higher batch is the later write;
 * ``region_id`` is the target region the files were cut for.
 
 A bulk load moves a finished cell-file directory into place with one rename,
-so its cost is its own size, not the table's.  Removing a version is one
-rename as well.  Rewrites of the whole table (compaction) are written next to
-it and swapped in.  Renames are atomic where the file system's are; replacing
-a directory takes two, so a table has one writer at a time.
+so its cost is its own size, not the table's.  A load's batch holds one
+version, so removing a version's loads is a rename too.  Rewrites (of the
+base batch or of the whole table) are written next to their target and
+swapped in.  Renames are atomic where the file system's are; replacing a
+directory takes two, so a table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from . import fs
 
 TABLE_SCHEMA = ("row_key string, family string, qualifier string, cell_value string, "
                 "version long, batch long, region_id int")
+FILE_COLUMNS = ["row_key", "family", "qualifier", "cell_value", "version"]
 
 
 class CellTable:
@@ -41,7 +46,7 @@ class CellTable:
     # reading -------------------------------------------------------------
     def entries(self) -> DataFrame:
         """Every stored entry (one row per cell version and load)."""
-        if not fs.exists(self.spark, self.path):
+        if not fs.has_files(self.spark, self.path):
             return self.spark.createDataFrame([], TABLE_SCHEMA)
         return (self.spark.read.schema(TABLE_SCHEMA)
                 .option("basePath", self.path).parquet(self.path))
@@ -51,45 +56,53 @@ class CellTable:
         cur = current_cells(self.entries(), ["row_key", "family", "qualifier"])
         return cur.select("row_key", "family", "qualifier", "version", "cell_value")
 
-    def versions(self) -> list[int]:
+    def batches(self) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, self.path)
-                      if d.startswith("version="))
+                      if d.startswith("batch="))
 
-    def _version_dir(self, version: int) -> str:
-        return posixpath.join(self.path, f"version={int(version)}")
+    def _batch_dir(self, batch: int) -> str:
+        return posixpath.join(self.path, f"batch={int(batch)}")
 
-    def _batches(self, version: int) -> list[int]:
-        return sorted(int(d.split("=", 1)[1])
-                      for d in fs.list_dirs(self.spark, self._version_dir(version))
-                      if d.startswith("batch="))
+    def load_batches(self, version: int) -> list[int]:
+        """Batches written by loads (not the base) at ``version``.
 
-    def _next_batch(self) -> int:
-        top = 0
-        for v in self.versions():
-            for b in self._batches(v):
-                top = max(top, b)
-        return top + 1
+        Only the version and batch columns are read, and Parquet statistics
+        skip row groups of other versions.
+        """
+        loads = [b for b in self.batches() if b > 0]
+        if not loads:
+            return []
+        rows = (self.entries().where((F.col("batch") > 0) & (F.col("version") == F.lit(version)))
+                .select("batch").distinct().collect())
+        return sorted(int(r.batch) for r in rows)
 
     # writing -------------------------------------------------------------
+    def _write_batch(self, entries: DataFrame, target: str, regions: list[Region] | None) -> str:
+        region = region_of(F.col("row_key"), regions) if regions else F.lit(0)
+        if "region_id" in entries.columns:
+            region = F.coalesce(F.col("region_id"), region)
+        data = (entries.select(*[F.col(c) for c in FILE_COLUMNS[:-1]],
+                               F.col("version").cast("long").alias("version"),
+                               F.coalesce(region, F.lit(0)).cast("int").alias("region_id"))
+                       .repartitionByRange("region_id", "row_key", "family", "qualifier")
+                       .sortWithinPartitions("region_id", "row_key", "family", "qualifier", "version"))
+        tmp = fs.sibling(target, "incoming")
+        data.write.partitionBy("region_id").parquet(tmp)
+        return tmp
+
     def create(self, entries: DataFrame, regions: list[Region] | None = None) -> "CellTable":
         """Start the table from existing entries (row_key, family, qualifier,
-        version, cell_value), kept as batch 0.  Exact copies are written once.
+        version, cell_value), kept as the base batch 0.  Exact copies are
+        written once.
         """
         if fs.has_files(self.spark, self.path):
             raise FileExistsError(f"table {self.path} already holds data")
-        region = region_of(F.col("row_key"), regions) if regions else F.lit(0)
-        data = (entries.select("row_key", "family", "qualifier", "cell_value",
-                               F.col("version").cast("long").alias("version"))
-                       .dropDuplicates()
-                       .withColumn("batch", F.lit(0).cast("long"))
-                       .withColumn("region_id", F.coalesce(region, F.lit(0)).cast("int"))
-                       .repartitionByRange("version", "region_id", "row_key")
-                       .sortWithinPartitions("version", "region_id", "row_key", "family", "qualifier"))
-        tmp = fs.sibling(self.path, "incoming")
-        data.write.partitionBy("version", "batch", "region_id").parquet(tmp)
+        fs.mkdirs(self.spark, self.path)
+        tmp = self._write_batch(entries.select(*FILE_COLUMNS).dropDuplicates(),
+                                self._batch_dir(0), regions)
         swap = fs.DirectorySwap(self.spark)
         try:
-            swap.replace(tmp, self.path)
+            swap.replace(tmp, self._batch_dir(0))
         except Exception:
             swap.rollback()
             raise
@@ -97,25 +110,22 @@ class CellTable:
         return self
 
     def bulk_load(self, files_dir: str, version: int, replace_loads: bool = False) -> int:
-        """Move a cell-file directory into the table as ``version``.
+        """Move a cell-file directory (written with ``version``) into the table.
 
         The files become the next batch: at an equal version they beat every
         earlier entry of the same cell, cells absent from them survive, and
         nothing is deleted.  With ``replace_loads`` the earlier *loads* at
-        this version (batches above 0) are taken out in the same step, so a
-        rerun of a date leaves one clean load; entries brought in from
-        elsewhere (batch 0) and other versions stay.  On failure the table is
-        left as it was.  Returns the batch number.
+        this version are taken out in the same step, so a rerun of a date
+        leaves one clean load; the base batch and other versions stay.  On
+        failure the table is left as it was.  Returns the batch number.
         """
-        batch = self._next_batch()
-        target = posixpath.join(self._version_dir(version), f"batch={batch}")
+        earlier = self.load_batches(version) if replace_loads else []
+        batch = (max(self.batches()) if self.batches() else 0) + 1
         swap = fs.DirectorySwap(self.spark)
         try:
-            if replace_loads:
-                for b in self._batches(version):
-                    if b > 0:
-                        swap.remove(posixpath.join(self._version_dir(version), f"batch={b}"))
-            swap.replace(files_dir, target)
+            for b in earlier:
+                swap.remove(self._batch_dir(b))
+            swap.replace(files_dir, self._batch_dir(batch))
         except Exception:
             swap.rollback()
             raise
@@ -123,30 +133,42 @@ class CellTable:
         return batch
 
     def drop_version(self, version: int) -> bool:
-        """Remove every entry written at ``version`` for all readers at once.
+        """Remove every entry written at ``version``.
 
-        Dropping a version that was never loaded changes nothing.
+        Loads at that version go with their batch; the base batch, if it holds
+        such entries, is rewritten without them first and swapped in with the
+        same step.  Dropping a version that was never loaded changes nothing.
         """
-        if not fs.exists(self.spark, self._version_dir(version)):
+        loads = self.load_batches(version)
+        base = self.entries().where((F.col("batch") == 0) & (F.col("version") == F.lit(version)))
+        base_hit = fs.exists(self.spark, self._batch_dir(0)) and base.limit(1).count() > 0
+        if not loads and not base_hit:
             return False
+        tmp = None
+        if base_hit:
+            kept = self.entries().where((F.col("batch") == 0) & (F.col("version") != F.lit(version)))
+            tmp = self._write_batch(kept, self._batch_dir(0), None)
         swap = fs.DirectorySwap(self.spark)
-        swap.remove(self._version_dir(version))
+        try:
+            if tmp is not None:
+                swap.replace(tmp, self._batch_dir(0))
+            for b in loads:
+                swap.remove(self._batch_dir(b))
+        except Exception:
+            swap.rollback()
+            raise
         swap.commit()
         return True
 
     def rewrite(self, entries: DataFrame) -> "CellTable":
-        """Replace the whole table by ``entries`` (same layout), written first
-        next to it and then swapped in."""
-        tmp = fs.sibling(self.path, "rewrite")
-        (entries.select("row_key", "family", "qualifier", "cell_value",
-                        F.col("version").cast("long"), F.col("batch").cast("long"),
-                        F.col("region_id").cast("int"))
-                .repartitionByRange("version", "batch", "region_id", "row_key")
-                .sortWithinPartitions("version", "batch", "region_id", "row_key", "family", "qualifier")
-                .write.partitionBy("version", "batch", "region_id").parquet(tmp))
+        """Replace the whole table by ``entries`` as its base batch, written
+        next to the table first and then swapped in."""
+        tmp_table = fs.sibling(self.path, "rewrite")
+        tmp = self._write_batch(entries, posixpath.join(tmp_table, "batch=0"), None)
+        fs.rename(self.spark, tmp, posixpath.join(tmp_table, "batch=0"))
         swap = fs.DirectorySwap(self.spark)
         try:
-            swap.replace(tmp, self.path)
+            swap.replace(tmp_table, self.path)
         except Exception:
             swap.rollback()
             raise
