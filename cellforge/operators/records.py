@@ -145,20 +145,20 @@ def split_fields(lines: DataFrame, delimiter: str, line_col: str = "line") -> Da
 
 
 def parse_fields(lines: DataFrame, columns: list[str], delimiter: str,
-                 line_col: str = "line", key_name: str | None = None,
-                 keep: list[str] | None = None) -> DataFrame:
+                 line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Name the fields of each line by position.
 
-    Surplus fields are ignored.  A line with fewer fields than columns stops
-    the job with an error naming its key; the check is part of every output
-    column, so it runs even when only a count is asked for.
+    Surplus fields are ignored; the text NULL stays text.  A line with fewer
+    fields than columns stops the job with an error naming its key.  The
+    check is a filter, which Spark evaluates even when only a count of the
+    result is asked for.
     """
     n = len(columns)
-    keep = keep or [c for c in lines.columns if c != line_col]
+    keep = [c for c in lines.columns if c != line_col] if keep is None else keep
     fields = F.split(F.col(line_col), quote_pattern(delimiter), -1)
     key_text = F.substring_index(F.col(line_col), delimiter, 1)
-    guard = F.when(F.size(F.col("_fields")) < n, F.raise_error(
-        F.concat(F.lit(f"line has fewer than {n} fields, key "), F.col("_key"))))
     staged = lines.select(*keep, fields.alias("_fields"), key_text.alias("_key"))
-    out = [F.coalesce(guard, F.col("_fields")[i]).alias(name) for i, name in enumerate(columns)]
-    return staged.select(*keep, *out)
+    checked = staged.where(F.assert_true(
+        F.size("_fields") >= n,
+        F.concat(F.lit(f"line has fewer than {n} fields, key "), F.col("_key"))).isNull())
+    return checked.select(*keep, *[F.col("_fields")[i].alias(name) for i, name in enumerate(columns)])
