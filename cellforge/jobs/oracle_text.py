@@ -63,8 +63,21 @@ def latest_order(columns=RISK_COLUMNS, first=("time_stamp", "seq_no")) -> str:
     return ", ".join(f"{n} DESC NULLS LAST" for n in names)
 
 
+def customer_cells_sql() -> str:
+    return ("SELECT cst_no AS row_key, 'info' AS family, qualifier, cell_value FROM "
+            f"(SELECT cst_no, {rendered_list(CUSTOMER_COLUMNS[1:], null_token=None)} FROM cust_profiles) "
+            f"UNPIVOT (cell_value FOR qualifier IN ({qualifier_list(CUSTOMER_COLUMNS[1:])}))")
+
+
 def fill(template: str, columns=RISK_COLUMNS) -> str:
+    """Fill the column-dependent parts of a reference query."""
+    shown = ["req_id", "seq_no", "priority", "channel", "trade_time", "time_stamp", "trn_time",
+             "open_acc_time", "cst_no", "remark", "status"]
     return template.format(order=latest_order(columns),
                            rendered=rendered_list(columns[1:]),
                            qualifiers=qualifier_list(columns[1:]),
-                           all_rendered=rendered_list(columns, upper=False))
+                           all_text=", ".join(text_of(n, k) for n, k in columns),
+                           shown=", ".join(shown),
+                           customer_text=rendered_list(CUSTOMER_COLUMNS[1:], null_token=None),
+                           customer_qualifiers=qualifier_list(CUSTOMER_COLUMNS[1:]),
+                           customer_cells=customer_cells_sql())
