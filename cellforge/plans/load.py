@@ -33,7 +33,7 @@ from ..operators.records import checked_key, dedup_last, export_delimited, windo
 from ..operators.regions import Region, assign_regions
 from ..sources import fs
 from ..sources.cellfiles import range_partition, write_cell_files
-from ..sources.jdbc import jdbc_extract
+from ..sources.jdbc import jdbc_extract, timestamp_literal_style
 from ..sources.staging import scan_staged
 from ..sources.store_table import CellTable
 from ..spec import LoadSpec, ResolvedLoad, resolve, under_root
@@ -78,7 +78,9 @@ def extract(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame
     if jdbc_options is not None:
         begin = dt.datetime.combine(load.window_begin, dt.time())
         end = dt.datetime.combine(load.window_end, dt.time())
-        return jdbc_extract(spark, jdbc_options, load.sql, partition_column=spec.time_col,
+        style = timestamp_literal_style(jdbc_options)
+        sql = load.sql if style == "date" else resolve(spec, load.data_date, style).sql
+        return jdbc_extract(spark, jdbc_options, sql, partition_column=spec.time_col,
                             lower=begin, upper=end, num_partitions=jdbc_partitions)
     raise ValueError("give the source tables or JDBC options")
 
@@ -261,3 +263,60 @@ def extract_and_stage(spark: SparkSession, spec: LoadSpec, data_date: str,
 
 def table_path(store_root: str, table: str) -> str:
     return posixpath.join(store_root, table)
+
+
+def classify_staged(lines: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Staged lines with the first reason they cannot be loaded (null if loadable).
+
+    Reasons: ``blank``, ``header`` (the qualifiers joined by the delimiter,
+    ignoring case), ``empty_key`` and ``short`` (fewer fields than
+    qualifiers).  Surplus fields are allowed.
+    """
+    line = F.col("line")
+    n = len(spec.columns)
+    fields = F.split(line, quote_pattern(spec.delimiter), -1)
+    key = F.substring_index(line, spec.delimiter, 1)
+    reason = (F.when(line == "", F.lit("blank"))
+               .when(is_header(line, list(spec.columns), spec.delimiter), F.lit("header"))
+               .when(key == "", F.lit("empty_key"))
+               .when(F.size(fields) < n, F.lit("short")))
+    return lines.withColumn("reason", reason)
+
+
+def load_staged_quarantined(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTable,
+                            regions: list[Region], quarantine_path: str,
+                            fs_root: str | None = None) -> LoadResult:
+    """Load a staged date whose dumps hold bad lines, setting those lines aside.
+
+    Blank and header lines are dropped; lines with an empty key or too few
+    fields go to ``quarantine_path`` with file, line number and reason; among
+    the rest the last line per key (by file path, then line number) is
+    loaded at version ``yyyyMMdd``.  The quarantine is written before the
+    cells are loaded, so a load never happens without its bad-line record.
+    """
+    load = resolve(spec, data_date)
+    staged_dir = under_root(load.staging_dir, fs_root)
+    if not fs.has_files(spark, staged_dir):
+        raise FileNotFoundError(f"nothing staged under {staged_dir}")
+    from ..sources.staging import read_numbered_lines
+
+    lines = read_numbered_lines(spark, staged_dir, root=fs_root) \
+        .withColumn("line", strip_one_cr(F.col("line")))
+    classified = classify_staged(lines, spec)
+    bad = classified.where(F.col("reason").isin("empty_key", "short"))
+    tmp = fs.sibling(quarantine_path, "incoming")
+    bad.select("file_path", "line_no", "reason", "line").write.parquet(tmp)
+    swap = fs.DirectorySwap(spark)
+    swap.replace(tmp, quarantine_path)
+    swap.commit()
+    good = classified.where(F.col("reason").isNull()).select(
+        "file_path", "line_no", "line", F.substring_index("line", spec.delimiter, 1).alias("_key"))
+    latest = dedup_last(good, "_key", ["file_path", "line_no"])
+    n = len(spec.columns)
+    fields = F.split(F.col("line"), quote_pattern(spec.delimiter), -1)
+    records = latest.select(fields.alias("_f")).select(
+        *[F.col("_f")[i].alias(f"_c{i}") for i in range(n)])
+    cells = build_cells(records, spec, regions, null_token=spec.null_token)
+    files_dir = under_root(load.output_path, fs_root)
+    batch = load_cells(spark, cells, table, files_dir, load.version, replace_loads=True)
+    return LoadResult(spec.table, load.data_date, load.version, batch, None)

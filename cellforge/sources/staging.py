@@ -51,36 +51,56 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return str(jfs.makeQualified(p).toString()).rstrip("/")
 
 
-def _split_estimate(spark: SparkSession, path: str) -> int:
-    jfs, p = fs._jvm_path(spark, path)
-    summary = jfs.getContentSummary(p)
+def _split_estimate(spark: SparkSession, paths: list[str]) -> int:
     split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
         spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    return int(summary.getFileCount()) + int(summary.getLength()) // max(int(split), 1)
+    files = size = 0
+    for path in paths:
+        jfs, p = fs._jvm_path(spark, path)
+        summary = jfs.getContentSummary(p)
+        files += int(summary.getFileCount())
+        size += int(summary.getLength())
+    return files + size // max(int(split), 1)
 
 
-def read_numbered_lines(spark: SparkSession, path: str, root: str | None = None,
+def read_numbered_lines(spark: SparkSession, path: str | list[str], root: str | None = None,
                         encoding: str | None = None) -> DataFrame:
-    """Every line under ``path`` as (file_path, line_no, line).
+    """Every line under ``path`` (a folder, or a list of files) as (file_path, line_no, line).
 
     Lines end at a line feed only; a carriage return stays part of the line.
     With ``encoding`` the raw bytes are decoded in that code page and a byte
     sequence it does not define stops the job.  With ``root`` the reported
     file path is the part below that root, starting with ``/``.
     """
+    paths = [path] if isinstance(path, str) else list(path)
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .text(path)
-           .select(F.col("value"),
-                   F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_id")))
+           .text(paths).select(*scan_columns()))
+    small = _split_estimate(spark, paths) <= MAX_BROADCAST_SPLITS
+    return number_lines(raw, root=root, encoding=encoding, broadcast_offsets=small)
+
+
+def scan_columns() -> list:
+    """What a text scan must carry for its lines to be numbered."""
+    return [F.col("value"), F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block")]
+
+
+def number_lines(raw: DataFrame, root: str | None = None, encoding: str | None = None,
+                 broadcast_offsets: bool = True) -> DataFrame:
+    """(file_path, line_no, line) of a text scan carrying ``scan_columns()``.
+
+    The scan must come straight from the files (no shuffle in between), so
+    that each task reads whole input splits in order.
+    """
+    spark = raw.sparkSession
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                  F.min("_id").alias("_first"))
     before = Window.partitionBy("_file").orderBy("_block") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    if _split_estimate(spark, path) <= MAX_BROADCAST_SPLITS:
+    if broadcast_offsets:
         offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_file", "_block"])
     text = F.col("value")

@@ -84,9 +84,14 @@ def clean_statement(statement: str) -> str:
     return text
 
 
-def fill_statement(statement: str, begin: dt.date, end: dt.date) -> str:
-    """Replace the placeholders by quoted ISO dates (never quoting twice)."""
-    values = {"date_begin": begin.isoformat(), "date_end": end.isoformat()}
+def fill_statement(statement: str, begin: dt.date, end: dt.date, literal: str = "date") -> str:
+    """Replace the placeholders by quoted ISO dates (never quoting twice).
+
+    ``literal="timestamp"`` writes midnight explicitly (``'yyyy-MM-dd
+    00:00:00'``) for databases that do not read a bare date as a timestamp.
+    """
+    suffix = " 00:00:00" if literal == "timestamp" else ""
+    values = {"date_begin": begin.isoformat() + suffix, "date_end": end.isoformat() + suffix}
 
     def _sub(m: re.Match) -> str:
         return "'" + values[m.group(1) or m.group(2)] + "'"
@@ -135,7 +140,7 @@ class ResolvedLoad:
         return int(self.data_date)
 
 
-def resolve(spec: LoadSpec, data_date: str | dt.date) -> ResolvedLoad:
+def resolve(spec: LoadSpec, data_date: str | dt.date, literal: str = "date") -> ResolvedLoad:
     """Window bounds, runnable SQL and concrete paths of one load.
 
     Settings with both ``months`` and ``days`` are rejected.
@@ -147,7 +152,7 @@ def resolve(spec: LoadSpec, data_date: str | dt.date) -> ResolvedLoad:
     key = date_key(day)
     return ResolvedLoad(
         spec=spec, data_date=key, window_begin=begin, window_end=end,
-        sql=fill_statement(spec.statement, begin, end),
+        sql=fill_statement(spec.statement, begin, end, literal),
         input_path=fill_path(spec.input_path, spec.table, key),
         output_path=fill_path(spec.output_path, spec.table, key))
 
