@@ -399,3 +399,59 @@ SELECT b.table_name, b.region_id, count(DISTINCT p.row_key) AS row_keys, count(p
 FROM region_bounds b LEFT JOIN placed p USING (table_name, region_id)
 GROUP BY b.table_name, b.region_id
 """
+
+
+def reconcile_store_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the risk table: keys compared, missing and different cells.
+
+    The source is reduced to its latest row per request and rendered as
+    text; the store's current cells of family f are gathered into one map
+    per row (at most one entry per qualifier).  Records and maps are joined
+    on the row key before anything is expanded, and one aggregation then
+    counts, per qualifier, missing and differing cells over the keys both
+    sides hold.
+    """
+    from ..functions.render import render_value
+
+    t = Tables(spark, data_dir)
+    spec = t.specs()[RISK_TABLE]
+    source = rec.dedup_last(t.risk_results, "req_id", list(spec.order_by))
+    types = {f.name: f.dataType for f in source.schema.fields}
+    columns = source.columns[1:]
+    texts = source.select(F.col("req_id").alias("row_key"),
+                          *[render_value(F.col(c), types[c]).alias(c) for c in columns])
+    cur = st.current_cells(_entries(t).where((F.col("table_name") == RISK_TABLE) &
+                                              (F.col("family") == spec.family)))
+    stored = cur.groupBy("row_key").agg(F.map_from_entries(
+        F.collect_list(F.struct("qualifier", "cell_value"))).alias("_m"))
+    both = texts.join(stored, "row_key")
+    aggs = [F.count(F.lit(1)).alias("_keys")]
+    for i, c in enumerate(columns):
+        held = F.try_element_at(F.col("_m"), F.lit(c.upper()))
+        aggs.append(F.count_if(held.isNull()).alias(f"_{i}_missing"))
+        aggs.append(F.count_if(held.isNotNull() & (held != F.col(c))).alias(f"_{i}_mismatched"))
+    wide = both.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(c.upper()).alias("qualifier"),
+                              F.col("_keys").alias("keys_compared"),
+                              F.col(f"_{i}_missing").alias("missing_in_store"),
+                              F.col(f"_{i}_mismatched").alias("mismatched"))
+                     for i, c in enumerate(columns)])
+    return wide.select(F.explode(rows).alias("_r")).select("_r.*")
+
+
+RECONCILE_STORE_WITH_SOURCE_SQL = """
+WITH latest AS (
+  SELECT * FROM risk_results QUALIFY row_number() OVER (PARTITION BY req_id ORDER BY {order}) = 1),
+src AS (
+  SELECT req_id AS row_key, qualifier, cell_value FROM (SELECT req_id, {rendered} FROM latest)
+  UNPIVOT (cell_value FOR qualifier IN ({qualifiers}))),
+cur AS (
+  SELECT row_key, qualifier, cell_value FROM stored_cells WHERE table_name = 'txn_risk' AND family = 'f'
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) = 1),
+k AS (SELECT DISTINCT row_key FROM cur WHERE row_key IN (SELECT req_id FROM latest))
+SELECT s.qualifier, count(*) AS keys_compared,
+       count(*) FILTER (WHERE c.row_key IS NULL) AS missing_in_store,
+       count(*) FILTER (WHERE c.row_key IS NOT NULL AND c.cell_value <> s.cell_value) AS mismatched
+FROM src s JOIN k USING (row_key) LEFT JOIN cur c ON c.row_key = s.row_key AND c.qualifier = s.qualifier
+GROUP BY s.qualifier
+"""
