@@ -108,10 +108,11 @@ def rank_keys(keys: DataFrame, key: str = "row_key", partitions: int | None = No
     which a broadcast join adds.  No task ever sees more than its own range
     and the output keeps the range partitioning.
     """
-    spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-                   .repartitionByRange(n, key).sortWithinPartitions(key))
+    from ..sources.cellfiles import partitions_for
+
+    distinct = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+    n = partitions or partitions_for(distinct)
+    ordered = distinct.repartitionByRange(n, key).sortWithinPartitions(key)
     tagged = ordered.select(F.col(key), F.monotonically_increasing_id().alias("_id"))
     tagged = tagged.select(F.col(key), F.shiftright("_id", 33).alias("_part"),
                            F.col("_id").bitwiseAND(F.lit(_LOW_BITS)).alias("_idx"))

@@ -20,10 +20,30 @@ CELL_FILE_SCHEMA = ("row_key string, family string, qualifier string, "
 SORT = ["region_id", "row_key", "family", "qualifier"]
 
 
+# Aim for range partitions of about this many input bytes each.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 100_000
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """A partition count that grows with the data: Catalyst's size estimate of
+    ``df`` over ``target_bytes``, at least the session's shuffle partitions.
+
+    Range partitions are not coalesced or split at run time the way hash
+    shuffles are, so their number is chosen from the input's size up front.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(MAX_RANGE_PARTITIONS, -(-size // target_bytes)))
+
+
 def range_partition(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Contiguous key ranges per partition, region by region."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     return df.repartitionByRange(n, "region_id", "row_key")
 
 

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a marker)."""
+    fs, p = _jvm_path(spark, path)
+    fs.create(p, True).close()
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _jvm_path(spark, path)
     fs.mkdirs(p)

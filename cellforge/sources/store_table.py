@@ -36,6 +36,10 @@ TABLE_SCHEMA = ("row_key string, family string, qualifier string, cell_value str
 FILE_COLUMNS = ["row_key", "family", "qualifier", "cell_value", "version"]
 
 
+def _marker(version: int) -> str:
+    return f"_load_version_{int(version)}"
+
+
 class CellTable:
     """One versioned table at ``path``."""
 
@@ -66,15 +70,12 @@ class CellTable:
     def load_batches(self, version: int) -> list[int]:
         """Batches written by loads (not the base) at ``version``.
 
-        Only the version and batch columns are read, and Parquet statistics
-        skip row groups of other versions.
+        Every load leaves a marker naming its version in its batch directory
+        (a hidden file, which readers skip), so finding a date's earlier loads
+        lists directories instead of reading the table.
         """
-        loads = [b for b in self.batches() if b > 0]
-        if not loads:
-            return []
-        rows = (self.entries().where((F.col("batch") > 0) & (F.col("version") == F.lit(version)))
-                .select("batch").distinct().collect())
-        return sorted(int(r.batch) for r in rows)
+        return [b for b in self.batches() if b > 0 and
+                fs.exists(self.spark, posixpath.join(self._batch_dir(b), _marker(version)))]
 
     # writing -------------------------------------------------------------
     def _write_batch(self, entries: DataFrame, target: str, regions: list[Region] | None) -> str:
@@ -125,6 +126,7 @@ class CellTable:
         try:
             for b in earlier:
                 swap.remove(self._batch_dir(b))
+            fs.touch(self.spark, posixpath.join(files_dir, _marker(version)))
             swap.replace(files_dir, self._batch_dir(batch))
         except Exception:
             swap.rollback()
