@@ -386,3 +386,16 @@ UNPIVOT (cell_value FOR qualifier IN (CST_NO, TRN_AMT, TRN_TIME, STATUS, IS_RISK
 """
 
 EXPORT_TABLE_ENCODED_SQL = "SELECT * FROM cust_profiles"
+
+
+def load_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region of the 20191101 risk load: cell files written, their bytes and cells.
+
+    Reads back only file metadata and one column, to show how evenly the
+    range partitioning spread each region over files.
+    """
+    t = Tables(spark, data_dir)
+    cells, _regions, load = _month_load_cells(t, spark)
+    path = os.path.join(work_dir(spark, "load_file_sizes"), "hdata", RISK_TABLE, DATA_DATE)
+    cellfiles.write_cell_files(cells, path, version=load.version, repartition=False)
+    return cellfiles.file_report(spark, path)

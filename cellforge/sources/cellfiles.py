@@ -103,3 +103,18 @@ def validate_cell_files(spark: SparkSession, path: str, regions: list[Region]) -
                         F.max("row_key").alias("max_key"),
                         F.count_if("_misordered").alias("misordered"),
                         F.count_if(F.coalesce(F.col("_misplaced"), F.lit(True))).alias("misplaced")))
+
+
+def file_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per region of a cell-file directory: files, their bytes and cells.
+
+    Only file metadata and the partition column are read.
+    """
+    per_file = (read_cell_files(spark, path)
+                .select("region_id", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_size").alias("_size"))
+                .groupBy("region_id", "_file").agg(F.count(F.lit(1)).alias("_cells"),
+                                                   F.max("_size").alias("_size")))
+    return per_file.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("_size").cast("long").alias("bytes"),
+        F.sum("_cells").cast("long").alias("cells"))

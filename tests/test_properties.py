@@ -171,3 +171,25 @@ def test_approx_counts_within_error(spark, small_dir):
     for r in approx_distinct_keys_per_date(spark, small_dir).collect():
         assert abs(r.requests - exact[r.day][0]) <= 0.05 * exact[r.day][0]
         assert abs(r.customers - exact[r.day][1]) <= 0.05 * max(exact[r.day][1], 1)
+
+
+def test_file_report_matches_files_on_disk(spark, scratch):
+    import os
+
+    from cellforge.sources import cellfiles
+
+    rows = [(f"k{i:03d}", "f", q, "v" * (i % 5), i % 3) for i in range(300) for q in ("A", "B")]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, "
+                                        "cell_value string, region_id int")
+    path = os.path.join(scratch, "cells")
+    cellfiles.write_cell_files(cells, path, version=1, partitions=5)
+    report = {r.region_id: (r.files, r.bytes, r.cells) for r in cellfiles.file_report(spark, path).collect()}
+    expected = {}
+    for region in os.listdir(path):
+        if not region.startswith("region_id="):
+            continue
+        files = [f for f in os.listdir(os.path.join(path, region)) if f.endswith(".parquet")]
+        size = sum(os.path.getsize(os.path.join(path, region, f)) for f in files)
+        count = sum(1 for r in rows if r[4] == int(region.split("=")[1]))
+        expected[int(region.split("=")[1])] = (len(files), size, count)
+    assert report == expected
