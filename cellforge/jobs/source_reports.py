@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.codepage import encodable_flags
-from ..functions.dates import date_key, epoch_millis, midnight, minus_months, month_starts
+from ..functions.dates import epoch_millis, midnight, minus_months, month_starts
 from ..functions.render import render_value
 from .common import FIRST_MONTH, LAST_MONTH, Tables
-from .oracle_text import CUSTOMER_COLUMNS, RISK_COLUMNS, latest_order, text_of
+from .oracle_text import RISK_COLUMNS, latest_order, text_of
 
 
 def _per_column(df: DataFrame, metrics: dict[str, callable], columns: list[str]) -> DataFrame:

@@ -139,6 +139,15 @@ def export_delimited(df: DataFrame, delimiter: str = ",", columns: list[str] | N
                      F.concat_ws(delimiter, *parts).alias("line"))
 
 
+def extract_row_key(lines: DataFrame, delimiter: str, line_col: str = "line") -> DataFrame:
+    """Each line with its row key: the text before the first delimiter.
+
+    The whole line is the key when it holds no delimiter; the key is empty
+    when the line starts with one.  Nothing is trimmed or case-folded.
+    """
+    return lines.withColumn("row_key", F.substring_index(F.col(line_col), delimiter, 1))
+
+
 def split_fields(lines: DataFrame, delimiter: str, line_col: str = "line") -> DataFrame:
     """The line's fields split on the literal delimiter, empty fields kept."""
     return lines.withColumn("_fields", F.split(F.col(line_col), quote_pattern(delimiter), -1))

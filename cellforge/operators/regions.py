@@ -126,6 +126,19 @@ def rank_keys(keys: DataFrame, key: str = "row_key", partitions: int | None = No
                   .select(F.col(key), (F.col("_offset") + F.col("_idx")).alias("position")))
 
 
+def sort_by_row_key(df: DataFrame, key: str = "row_key",
+                    num_partitions: int | None = None) -> DataFrame:
+    """Records in total ascending order of their key compared as text.
+
+    Range partitions hold contiguous key ranges, partitions in key order, and
+    each is sorted inside; writing the result keeps that order file by file.
+    """
+    from ..sources.cellfiles import partitions_for
+
+    n = num_partitions or partitions_for(df)
+    return df.repartitionByRange(n, key).sortWithinPartitions(key)
+
+
 def keys_at_ranks(ranked: DataFrame, ranks: list[int], key: str = "row_key") -> dict[int, str]:
     """Keys at the given positions of a ranked key set (a handful of rows)."""
     if not ranks:

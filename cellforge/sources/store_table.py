@@ -176,3 +176,12 @@ class CellTable:
             raise
         swap.commit()
         return self
+
+
+def bulk_load(spark: SparkSession, files_dir: str, table_path: str, version: int,
+              replace_loads: bool = False) -> DataFrame:
+    """Upsert a cell-file directory into the table at ``table_path`` as
+    ``version`` and return the table's current cells."""
+    table = CellTable(spark, table_path)
+    table.bulk_load(files_dir, version, replace_loads=replace_loads)
+    return table.current()

@@ -242,3 +242,21 @@ def test_assign_regions_one_partition_each(spark):
     placed = assign_regions(keys, REGIONS, one_partition_per_region=True)
     parts = placed.rdd.glom().map(lambda p: sorted({r.region_id for r in p})).collect()
     assert sorted(p for p in parts if p) == [[0], [1], [2]]
+
+
+def test_operator_entry_points(spark, scratch):
+    from cellforge.operators.regions import sort_by_row_key
+    from cellforge.sources.store_table import bulk_load
+
+    lines = spark.createDataFrame([("a,b",), (",x",), ("nodelim",), ("k\tv,1",)], "line string")
+    keys = [r.row_key for r in rec.extract_row_key(lines, ",").collect()]
+    assert keys == ["a", "", "nodelim", "k\tv"]
+    df = spark.createDataFrame([(k,) for k in ["b", "10", "1", "a", "2"]], "row_key string")
+    parts = sort_by_row_key(df, num_partitions=2).rdd.glom().map(lambda p: [r.row_key for r in p]).collect()
+    assert [k for p in parts for k in p] == ["1", "10", "2", "a", "b"]
+    cells = spark.createDataFrame([("k", "f", "q", "v", 0)], "row_key string, family string, "
+                                  "qualifier string, cell_value string, region_id int")
+    path = os.path.join(scratch, "files")
+    cellfiles.write_cell_files(cells, path, version=3)
+    out = bulk_load(spark, path, os.path.join(scratch, "table"), 3)
+    assert [(r.row_key, r.version, r.cell_value) for r in out.collect()] == [("k", 3, "v")]
