@@ -48,14 +48,19 @@ def latest_order(df: DataFrame, order_by: list[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in cols]
 
 
-def dedup_last(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+def dedup_last(df: DataFrame, key: str, order_by: list[str], require_key: bool = True) -> DataFrame:
     """Keep one whole record per key: the latest by ``order_by``.
 
     Records are never mixed: the winner is a row of the input.  Spark plans
     the ``row_number() == 1`` filter as a window group limit on both sides of
     the shuffle, so each map task forwards at most one row per key and a key
-    with very many rows does not pile up in one task.
+    with very many rows does not pile up in one task.  With ``require_key`` a
+    null key stops the job (the check is a filter, so it also runs when only
+    a count is asked for).
     """
+    if require_key:
+        df = df.where(F.assert_true(F.col(key).isNotNull(),
+                                    F.lit(f"null key in column {key}")).isNull())
     w = Window.partitionBy(key).orderBy(*latest_order(df, order_by))
     return (df.withColumn("_keep_rank", F.row_number().over(w))
               .where(F.col("_keep_rank") == 1)

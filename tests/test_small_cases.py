@@ -260,3 +260,10 @@ def test_operator_entry_points(spark, scratch):
     cellfiles.write_cell_files(cells, path, version=3)
     out = bulk_load(spark, path, os.path.join(scratch, "table"), 3)
     assert [(r.row_key, r.version, r.cell_value) for r in out.collect()] == [("k", 3, "v")]
+
+
+def test_null_key_stops_keep_last(spark):
+    df = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    with pytest.raises(Exception, match="null key"):
+        rec.dedup_last(df, "k", ["v"]).count()
+    assert rec.dedup_last(df, "k", ["v"], require_key=False).count() == 2
