@@ -1,9 +1,12 @@
 """Quoted, delimited dumps in a code page such as GB2312.
 
-A whole table is written as CSV in the code page: every string in double
-quotes with inner quotes doubled, so delimiters, quotes and line breaks in
-values survive, and null (an empty unquoted field) stays apart from the empty
-string (``""``).  The CSV writer would silently turn a character the code
+A whole table is written as CSV in the code page: a value holding the
+delimiter, a quote or a line break is put in double quotes with inner quotes
+doubled, so it survives; null is an empty unquoted field and the empty string
+is ``""``, so the two stay apart.  (Quoting every field would write both as
+``""``.)  The reader maps the unquoted empty field back to null through a
+marker built from NUL characters; a text value equal to that marker would
+read back as null.  The CSV writer would silently turn a character the code
 page lacks into ``?``; here every string passes through a strict encode
 first, so such a value stops the job before anything reaches the target.
 """
@@ -53,10 +56,15 @@ def export_table_encoded(df: DataFrame, path: str, encoding: str = "GB2312") ->
     return path
 
 
+# Read side: what an unquoted empty field stands for.
+_NULL_MARK = "\u0000null\u0000"
+
+
 def read_table_encoded(spark: SparkSession, path: str, schema: T.StructType | str,
                        encoding: str = "GB2312") -> DataFrame:
     """Read a dump written by ``export_table_encoded`` back with its schema."""
     opts = dict(_CSV)
+    opts["nullValue"] = _NULL_MARK
     opts["emptyValue"] = ""
     return (spark.read.options(**opts).option("encoding", encoding)
             .option("multiLine", "true").option("mode", "FAILFAST")
