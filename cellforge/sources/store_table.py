@@ -78,15 +78,26 @@ class CellTable:
                 fs.exists(self.spark, posixpath.join(self._batch_dir(b), _marker(version)))]
 
     # writing -------------------------------------------------------------
-    def _write_batch(self, entries: DataFrame, target: str, regions: list[Region] | None) -> str:
+    def _write_batch(self, entries: DataFrame, target: str, regions: list[Region] | None,
+                     dedupe: bool = False) -> str:
+        """Write entries as one batch directory (region by region, key-sorted).
+
+        The entries are range-partitioned on (region, key, family, qualifier);
+        that partitioning already groups exact copies, so removing them with
+        ``dedupe`` needs no second shuffle.
+        """
+        from .cellfiles import partitions_for
+
         region = region_of(F.col("row_key"), regions) if regions else F.lit(0)
         if "region_id" in entries.columns:
             region = F.coalesce(F.col("region_id"), region)
-        data = (entries.select(*[F.col(c) for c in FILE_COLUMNS[:-1]],
-                               F.col("version").cast("long").alias("version"),
-                               F.coalesce(region, F.lit(0)).cast("int").alias("region_id"))
-                       .repartitionByRange("region_id", "row_key", "family", "qualifier")
-                       .sortWithinPartitions("region_id", "row_key", "family", "qualifier", "version"))
+        rows = entries.select(*[F.col(c) for c in FILE_COLUMNS[:-1]],
+                              F.col("version").cast("long").alias("version"),
+                              F.coalesce(region, F.lit(0)).cast("int").alias("region_id"))
+        data = rows.repartitionByRange(partitions_for(rows), "region_id", "row_key", "family", "qualifier")
+        if dedupe:
+            data = data.dropDuplicates()
+        data = data.sortWithinPartitions("region_id", "row_key", "family", "qualifier", "version")
         tmp = fs.sibling(target, "incoming")
         data.write.partitionBy("region_id").parquet(tmp)
         return tmp
@@ -99,8 +110,8 @@ class CellTable:
         if fs.has_files(self.spark, self.path):
             raise FileExistsError(f"table {self.path} already holds data")
         fs.mkdirs(self.spark, self.path)
-        tmp = self._write_batch(entries.select(*FILE_COLUMNS).dropDuplicates(),
-                                self._batch_dir(0), regions)
+        tmp = self._write_batch(entries.select(*FILE_COLUMNS), self._batch_dir(0), regions,
+                                dedupe=True)
         swap = fs.DirectorySwap(self.spark)
         try:
             swap.replace(tmp, self._batch_dir(0))
