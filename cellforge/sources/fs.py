@@ -79,17 +79,23 @@ def has_files(spark: SparkSession, path: str) -> bool:
 
 
 def sibling(path: str, tag: str) -> str:
-    """A fresh path next to ``path``, used to write before swapping in."""
+    """A fresh hidden path next to ``path``, used to write before swapping in.
+
+    The name starts with ``_`` and holds no ``=``, so Spark's readers skip it
+    and partition discovery never mistakes it for a partition directory.
+    """
     parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, f"_{tag}-{name}-{uuid.uuid4().hex[:10]}")
+    return posixpath.join(parent, f"_{tag}-{name.replace('=', '-')}-{uuid.uuid4().hex[:10]}")
 
 
 class DirectorySwap:
     """Replace directories as a unit, undoing completed steps on failure.
 
     Each ``replace(new, target)`` moves the current ``target`` aside (if any)
-    and moves ``new`` into its place.  ``commit()`` then removes the old copies;
-    ``rollback()`` puts every target back as it was.
+    and moves ``new`` into its place; ``rollback()`` puts every target back as
+    it was.  The old copies are never deleted: they stay beside their target
+    under a hidden name (``_replaced-...``, ``_removed-...``) that Spark's
+    readers skip, for recovery until a retention job clears them.
     """
 
     def __init__(self, spark: SparkSession):
@@ -126,8 +132,8 @@ class DirectorySwap:
                 rename(self.spark, aside, target)
         self._done.clear()
 
-    def commit(self) -> None:
-        for _new, _target, aside in self._done:
-            if aside is not None:
-                delete_own(self.spark, aside)
+    def commit(self) -> list[str]:
+        """Finish the swap; returns where the old copies were kept."""
+        kept = [aside for _new, _target, aside in self._done if aside is not None]
         self._done.clear()
+        return kept

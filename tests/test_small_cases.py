@@ -14,6 +14,7 @@ from cellforge.sources import cellfiles, staging
 from cellforge.sources.store_table import CellTable
 from cellforge.spec import LoadSpec, fill_path, fill_statement, resolve
 
+# Made-up dump lines for the tests below.
 FIRST_LOAD = ["2,bob,20", "10,eve,", "1,ann,5", "2,bob,25", "3,cat,NULL,extra"]
 SPEC = LoadSpec(table="people", family="cf", columns=("ID", "NAME", "AMT"),
                 input_path="/hinput/{table_names}/{date}/{table_names}.txt",
