@@ -139,6 +139,19 @@ def sort_by_row_key(df: DataFrame, key: str = "row_key",
     return df.repartitionByRange(n, key).sortWithinPartitions(key)
 
 
+def stable_ranks(keys: DataFrame, key: str = "row_key") -> DataFrame:
+    """``rank_keys`` written to the session's checkpoint folder.
+
+    Positions come from row numbering, which Spark treats as nondeterministic;
+    checkpointing fixes them once, so later reads (and a task retried after a
+    lost executor) see the same positions.
+    """
+    from ..session import shared_dir
+
+    shared_dir(keys.sparkSession)
+    return rank_keys(keys, key).checkpoint(eager=True)
+
+
 def keys_at_ranks(ranked: DataFrame, ranks: list[int], key: str = "row_key") -> dict[int, str]:
     """Keys at the given positions of a ranked key set (a handful of rows)."""
     if not ranks:
@@ -229,7 +242,8 @@ def approx_quantile_keys(keys: DataFrame, parts: int, key: str = "row_key",
         sample = sample.where(unit < F.lit(fraction))
     picked = sample.select(col).distinct()
     ranked = rank_keys(picked, key, partitions=max(1, min(64, spark.sparkContext.defaultParallelism)))
-    m = picked.count()
+    ranked = ranked.checkpoint(eager=True)
+    m = ranked.count()
     found = keys_at_ranks(ranked, equal_split_ranks(m, parts), key)
     out = []
     for r in equal_split_ranks(m, parts):

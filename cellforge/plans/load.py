@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +45,6 @@ class LoadResult:
     version: int
     batch: int
     staging_dir: str | None
-    records: int | None = None
 
 
 def _column_for(df: DataFrame, name: str) -> str | None:
@@ -261,9 +259,6 @@ def extract_and_stage(spark: SparkSession, spec: LoadSpec, data_date: str,
     return stage_snapshot(lines, under_root(load.staging_dir, fs_root))
 
 
-def table_path(store_root: str, table: str) -> str:
-    return posixpath.join(store_root, table)
-
 
 def classify_staged(lines: DataFrame, spec: LoadSpec) -> DataFrame:
     """Staged lines with the first reason they cannot be loaded (null if loadable).

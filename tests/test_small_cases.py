@@ -268,3 +268,17 @@ def test_null_key_stops_keep_last(spark):
     with pytest.raises(Exception, match="null key"):
         rec.dedup_last(df, "k", ["v"]).count()
     assert rec.dedup_last(df, "k", ["v"], require_key=False).count() == 2
+
+
+def test_quarantine_sets_bad_lines_aside_and_loads_the_rest(spark, scratch):
+    # Made-up dump: a header, a short line, an empty key, a blank and two versions of key 1.
+    _stage(scratch, ["ID,NAME,AMT", "1,ann,5", "2,bob", ",x,y", "", "1,ann,6\r"])
+    table = CellTable(spark, os.path.join(scratch, "store", "people"))
+    quarantine = os.path.join(scratch, "quarantine")
+    result = plan.load_staged_quarantined(spark, SPEC, "20191101", table, REGIONS, quarantine,
+                                          fs_root=scratch)
+    bad = sorted((r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect())
+    assert bad == [(3, "short"), (4, "empty_key")]
+    cells = sorted((r.row_key, r.qualifier, r.cell_value)
+                   for r in table.entries().where(F.col("batch") == result.batch).collect())
+    assert cells == [("1", "AMT", "6"), ("1", "NAME", "ann")]
