@@ -99,6 +99,23 @@ def latest_source_rows(df: DataFrame, load: ResolvedLoad) -> DataFrame:
     return dedup_last(rows, key, order)
 
 
+def staging_order(raw: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The extracted rows in keep-last order: earliest first, latest last.
+
+    Staged files then list each key's rows so that the last line (by file,
+    then line number) is the record keep-last would pick, and a later load
+    from these files agrees with a load from the source.  The whole row is
+    part of the order, so rows sharing one write time still spread over
+    many range partitions.
+    """
+    from ..sources.cellfiles import partitions_for
+
+    order = [c for c in (_column_for(raw, o) for o in spec.order_by) if c]
+    cols = order + [c for c in raw.columns if c not in order]
+    keys = [F.col(c).asc_nulls_first() for c in cols]
+    return raw.repartitionByRange(partitions_for(raw), *keys).sortWithinPartitions(*keys)
+
+
 def records_to_cells(records: DataFrame, spec: LoadSpec, null_token: str | None,
                      cols: list[str] | None = None) -> DataFrame:
     """Rendered cells of positional records (column i is qualifier i).
@@ -173,7 +190,7 @@ def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTab
         raise ValueError(f"{spec.table}: the target table has no regions")
     staging = None
     if stage:
-        raw = extract(spark, load, tables, jdbc_options)
+        raw = staging_order(extract(spark, load, tables, jdbc_options), spec)
         lines = export_delimited(raw, spec.delimiter, null_token=spec.null_token)
         staged_dir = under_root(load.staging_dir, fs_root)
         tmp = fs.sibling(staged_dir, "incoming")
@@ -254,7 +271,7 @@ def extract_and_stage(spark: SparkSession, spec: LoadSpec, data_date: str,
     from ..sources.staging import stage_snapshot
 
     load = resolve(spec, data_date)
-    raw = extract(spark, load, tables, jdbc_options)
+    raw = staging_order(extract(spark, load, tables, jdbc_options), spec)
     lines = export_delimited(raw, spec.delimiter, null_token=spec.null_token)
     return stage_snapshot(lines, under_root(load.staging_dir, fs_root))
 

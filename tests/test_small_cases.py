@@ -282,3 +282,20 @@ def test_quarantine_sets_bad_lines_aside_and_loads_the_rest(spark, scratch):
     cells = sorted((r.row_key, r.qualifier, r.cell_value)
                    for r in table.entries().where(F.col("batch") == result.batch).collect())
     assert cells == [("1", "AMT", "6"), ("1", "NAME", "ann")]
+
+
+def test_staged_rows_follow_keep_last_order(spark, scratch):
+    from cellforge.sources.staging import read_numbered_lines
+
+    # Made-up source rows: key k written three times, the latest in the middle of the input.
+    rows = [("k", 1, "a"), ("j", 5, "x"), ("k", 9, "c"), ("k", 4, "b"), ("j", 2, "w")]
+    src = spark.createDataFrame(rows, "id string, time_stamp long, v string")
+    spec = LoadSpec(table="t", family="cf", columns=("ID", "TIME_STAMP", "V"),
+                    statement="select * from src", order_by=("time_stamp",))
+    plan.extract_and_stage(spark, spec, "20191101", tables={"src": src}, fs_root=scratch)
+    staged = read_numbered_lines(spark, os.path.join(scratch, "hinput", "t", "20191101"), root=scratch)
+    ordered = [r.line for r in sorted(staged.collect(), key=lambda r: (r.file_path, r.line_no))]
+    last = {}
+    for line in ordered:
+        last[line.split(",")[0]] = line
+    assert last == {"k": "k,9,c", "j": "j,5,x"}
