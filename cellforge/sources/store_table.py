@@ -60,6 +60,26 @@ class CellTable:
         cur = current_cells(self.entries(), ["row_key", "family", "qualifier"])
         return cur.select("row_key", "family", "qualifier", "version", "cell_value")
 
+    def scan(self, start: str | None, stop: str | None,
+             regions: list[Region] | None = None) -> DataFrame:
+        """Current cells with ``start <= row_key < stop`` (empty bound: unbounded).
+
+        With the table's regions, only the region directories overlapping the
+        range are read (partition pruning); the key bounds also reach the
+        Parquet scan, so row groups outside the range are skipped.
+        """
+        from ..operators.regions import in_key_range
+
+        entries = self.entries()
+        if regions:
+            wanted = [r.region_id for r in regions
+                      if (not stop or r.start_key == "" or r.start_key < stop)
+                      and (not start or r.end_key == "" or r.end_key > start)]
+            entries = entries.where(F.col("region_id").isin(wanted))
+        entries = entries.where(in_key_range(F.col("row_key"), start, stop))
+        cur = current_cells(entries, ["row_key", "family", "qualifier"])
+        return cur.select("row_key", "family", "qualifier", "version", "cell_value")
+
     def batches(self) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, self.path)
                       if d.startswith("batch="))

@@ -299,3 +299,16 @@ def test_staged_rows_follow_keep_last_order(spark, scratch):
     for line in ordered:
         last[line.split(",")[0]] = line
     assert last == {"k": "k,9,c", "j": "j,5,x"}
+
+
+def test_range_scan_reads_only_overlapping_regions(spark, scratch):
+    table = CellTable(spark, os.path.join(scratch, "t"))
+    rows = [(k, "f", "q", 1, f"v{k}") for k in ["0", "1", "15", "2", "25", "3", "9"]]
+    entries = spark.createDataFrame(rows, "row_key string, family string, qualifier string, "
+                                          "version long, cell_value string")
+    table.create(entries, REGIONS)
+    got = table.scan("15", "3", REGIONS)
+    assert sorted(r.row_key for r in got.collect()) == ["15", "2", "25"]
+    plan_text = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan_text and "region_id" in plan_text.split("PartitionFilters")[1][:200]
+    assert sorted(r.row_key for r in table.scan("", "", REGIONS).collect()) == sorted(r[0] for r in rows)
