@@ -13,6 +13,8 @@ from cellforge.operators.regions import (approx_quantile_keys, equal_split_ranks
                                          rank_keys, split_plan)
 from cellforge.operators.store import current_cells, version_diff
 
+current_cells_of = current_cells
+
 KEYS = st.text(alphabet=string.ascii_letters + string.digits + " é～\U0001F600", min_size=0, max_size=6)
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -193,3 +195,27 @@ def test_file_report_matches_files_on_disk(spark, scratch):
         count = sum(1 for r in rows if r[4] == int(region.split("=")[1]))
         expected[int(region.split("=")[1])] = (len(files), size, count)
     assert report == expected
+
+
+@SLOW
+@given(st.sampled_from(list("|.;*+?^$\\,[](){}")),
+       st.lists(st.text(alphabet="ab|.;*+?^$\\,[](){} ", max_size=8), min_size=1, max_size=8))
+def test_literal_split_equals_python_split(spark, delimiter, lines):
+    from cellforge.functions.text import first_field, split_literal
+
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = df.select(split_literal(F.col("line"), delimiter).alias("f"),
+                    first_field(F.col("line"), delimiter).alias("k")).collect()
+    assert [list(r.f) for r in got] == [line.split(delimiter) for line in lines]
+    assert [r.k for r in got] == [line.split(delimiter)[0] for line in lines]
+
+
+def test_compaction_keeps_current_cells(spark, small_dir):
+    from cellforge.jobs.store_reports import compact_versions, current_cells
+
+    before = sorted(map(tuple, current_cells(spark, small_dir).collect()))
+    compacted = compact_versions(spark, small_dir)
+    after = sorted(map(tuple, current_cells_of(compacted).collect()))
+    assert before == after
+    per_cell = compacted.groupBy("table_name", "row_key", "family", "qualifier").count()
+    assert per_cell.agg(F.max("count")).first()[0] <= 2
