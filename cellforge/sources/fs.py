@@ -32,6 +32,19 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file only if none exists (atomically); False if it did."""
+    fs, p = _jvm_path(spark, path)
+    return bool(fs.createNewFile(p))
+
+
+def delete_file_own(spark: SparkSession, path: str) -> None:
+    """Delete a single file this process created itself in the same run."""
+    fs, p = _jvm_path(spark, path)
+    if fs.exists(p) and fs.isFile(p):
+        fs.delete(p, False)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _jvm_path(spark, path)
     fs.mkdirs(p)

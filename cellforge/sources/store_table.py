@@ -23,6 +23,7 @@ directory takes two, so a table has one writer at a time.
 from __future__ import annotations
 
 import posixpath
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,23 @@ class CellTable:
                 fs.exists(self.spark, posixpath.join(self._batch_dir(b), _marker(version)))]
 
     # writing -------------------------------------------------------------
+    @contextmanager
+    def _writer(self):
+        """Hold the table's single-writer lock for one change.
+
+        The lock is a hidden file created atomically; a second writer fails
+        at once instead of interleaving renames.  A lock left by a crashed
+        writer names the table and must be removed by hand.
+        """
+        fs.mkdirs(self.spark, self.path)
+        lock = posixpath.join(self.path, "_writer_lock")
+        if not fs.create_new(self.spark, lock):
+            raise RuntimeError(f"another writer holds {lock}")
+        try:
+            yield
+        finally:
+            fs.delete_file_own(self.spark, lock)
+
     def _write_batch(self, entries: DataFrame, target: str, regions: list[Region] | None,
                      dedupe: bool = False) -> str:
         """Write entries as one batch directory (region by region, key-sorted).
@@ -129,16 +147,16 @@ class CellTable:
         """
         if fs.has_files(self.spark, self.path):
             raise FileExistsError(f"table {self.path} already holds data")
-        fs.mkdirs(self.spark, self.path)
-        tmp = self._write_batch(entries.select(*FILE_COLUMNS), self._batch_dir(0), regions,
-                                dedupe=True)
-        swap = fs.DirectorySwap(self.spark)
-        try:
-            swap.replace(tmp, self._batch_dir(0))
-        except Exception:
-            swap.rollback()
-            raise
-        swap.commit()
+        with self._writer():
+            tmp = self._write_batch(entries.select(*FILE_COLUMNS), self._batch_dir(0), regions,
+                                    dedupe=True)
+            swap = fs.DirectorySwap(self.spark)
+            try:
+                swap.replace(tmp, self._batch_dir(0))
+            except Exception:
+                swap.rollback()
+                raise
+            swap.commit()
         return self
 
     def bulk_load(self, files_dir: str, version: int, replace_loads: bool = False) -> int:
@@ -151,18 +169,19 @@ class CellTable:
         leaves one clean load; the base batch and other versions stay.  On
         failure the table is left as it was.  Returns the batch number.
         """
-        earlier = self.load_batches(version) if replace_loads else []
-        batch = (max(self.batches()) if self.batches() else 0) + 1
-        swap = fs.DirectorySwap(self.spark)
-        try:
-            for b in earlier:
-                swap.remove(self._batch_dir(b))
-            fs.touch(self.spark, posixpath.join(files_dir, _marker(version)))
-            swap.replace(files_dir, self._batch_dir(batch))
-        except Exception:
-            swap.rollback()
-            raise
-        swap.commit()
+        with self._writer():
+            earlier = self.load_batches(version) if replace_loads else []
+            batch = (max(self.batches()) if self.batches() else 0) + 1
+            swap = fs.DirectorySwap(self.spark)
+            try:
+                for b in earlier:
+                    swap.remove(self._batch_dir(b))
+                fs.touch(self.spark, posixpath.join(files_dir, _marker(version)))
+                swap.replace(files_dir, self._batch_dir(batch))
+            except Exception:
+                swap.rollback()
+                raise
+            swap.commit()
         return batch
 
     def drop_version(self, version: int) -> bool:
@@ -172,6 +191,10 @@ class CellTable:
         such entries, is rewritten without them first and swapped in with the
         same step.  Dropping a version that was never loaded changes nothing.
         """
+        with self._writer():
+            return self._drop_version(version)
+
+    def _drop_version(self, version: int) -> bool:
         loads = self.load_batches(version)
         base = self.entries().where((F.col("batch") == 0) & (F.col("version") == F.lit(version)))
         base_hit = fs.exists(self.spark, self._batch_dir(0)) and base.limit(1).count() > 0
@@ -196,16 +219,17 @@ class CellTable:
     def rewrite(self, entries: DataFrame) -> "CellTable":
         """Replace the whole table by ``entries`` as its base batch, written
         next to the table first and then swapped in."""
-        tmp_table = fs.sibling(self.path, "rewrite")
-        tmp = self._write_batch(entries, posixpath.join(tmp_table, "batch=0"), None)
-        fs.rename(self.spark, tmp, posixpath.join(tmp_table, "batch=0"))
-        swap = fs.DirectorySwap(self.spark)
-        try:
-            swap.replace(tmp_table, self.path)
-        except Exception:
-            swap.rollback()
-            raise
-        swap.commit()
+        with self._writer():
+            tmp_table = fs.sibling(self.path, "rewrite")
+            tmp = self._write_batch(entries, posixpath.join(tmp_table, "batch=0"), None)
+            fs.rename(self.spark, tmp, posixpath.join(tmp_table, "batch=0"))
+            swap = fs.DirectorySwap(self.spark)
+            try:
+                swap.replace(tmp_table, self.path)
+            except Exception:
+                swap.rollback()
+                raise
+            swap.commit()
         return self
 
 

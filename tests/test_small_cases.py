@@ -312,3 +312,16 @@ def test_range_scan_reads_only_overlapping_regions(spark, scratch):
     plan_text = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan_text and "region_id" in plan_text.split("PartitionFilters")[1][:200]
     assert sorted(r.row_key for r in table.scan("", "", REGIONS).collect()) == sorted(r[0] for r in rows)
+
+
+def test_second_writer_is_refused(spark, scratch):
+    table = CellTable(spark, os.path.join(scratch, "t"))
+    cells = spark.createDataFrame([("k", "f", "q", "v", 0)], "row_key string, family string, "
+                                  "qualifier string, cell_value string, region_id int")
+    path = os.path.join(scratch, "files")
+    cellfiles.write_cell_files(cells, path, version=1)
+    with table._writer():
+        with pytest.raises(RuntimeError, match="another writer"):
+            table.bulk_load(path, 1)
+    table.bulk_load(path, 1)
+    assert [r.cell_value for r in table.current().collect()] == ["v"]
