@@ -155,11 +155,27 @@ def build_cells(records: DataFrame, spec: LoadSpec, regions: list[Region],
     return records_to_cells(placed.select(*cols, "_row_key", "region_id"), spec, null_token, cols)
 
 
+def check_cell_files(spark: SparkSession, files_dir: str, regions: list[Region]) -> None:
+    """Stop before loading when written files hold misordered or misplaced cells."""
+    from ..sources.cellfiles import validate_cell_files
+
+    report = validate_cell_files(spark, files_dir, regions).agg(
+        F.coalesce(F.sum("misordered"), F.lit(0)).alias("misordered"),
+        F.coalesce(F.sum("misplaced"), F.lit(0)).alias("misplaced")).first()
+    if report.misordered or report.misplaced:
+        raise ValueError(f"cell files under {files_dir}: {report.misordered} misordered and "
+                         f"{report.misplaced} misplaced cells")
+
+
 def load_cells(spark: SparkSession, cells: DataFrame, table: CellTable, files_dir: str,
                version: int, replace_loads: bool = True,
-               staging: tuple[str, str] | None = None) -> int:
-    """Write cell files, then swap in staging (if any) and bulk-load them."""
+               staging: tuple[str, str] | None = None,
+               validate_regions: list[Region] | None = None) -> int:
+    """Write cell files, optionally check them, then swap in staging (if any)
+    and bulk-load them."""
     write_cell_files(cells, files_dir, version=version, repartition=False)
+    if validate_regions is not None:
+        check_cell_files(spark, files_dir, validate_regions)
     swap = fs.DirectorySwap(spark)
     try:
         if staging is not None:
@@ -175,7 +191,7 @@ def load_cells(spark: SparkSession, cells: DataFrame, table: CellTable, files_di
 def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTable,
              regions: list[Region], tables: dict[str, DataFrame] | None = None,
              jdbc_options: dict[str, str] | None = None, fs_root: str | None = None,
-             stage: bool = True, replace_loads: bool = True) -> LoadResult:
+             stage: bool = True, replace_loads: bool = True, validate: bool = False) -> LoadResult:
     """Load one table for one data date from its source into ``table``.
 
     The window's rows, copies included, are staged as delimited lines under
@@ -183,7 +199,10 @@ def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTab
     directly (a value may hold the delimiter or a line break, which an
     unquoted dump cannot carry), reduced to the latest row per key, and
     loaded at version ``yyyyMMdd``.  Earlier loads of the same date are
-    replaced, so a rerun gives the same table as one clean run.
+    replaced, so a rerun gives the same table as one clean run.  With
+    ``validate`` the cell files are checked (order inside each file, keys
+    inside their region) before anything is loaded; the check costs a read
+    of the files, so it is off by default.
     """
     load = resolve(spec, data_date)
     if not regions:
@@ -207,7 +226,8 @@ def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTab
     files_dir = under_root(load.output_path, fs_root)
     try:
         batch = load_cells(spark, cells, table, files_dir, load.version,
-                           replace_loads=replace_loads, staging=staging)
+                           replace_loads=replace_loads, staging=staging,
+                           validate_regions=regions if validate else None)
     except Exception:
         if staging is not None:
             fs.delete_own(spark, staging[0])

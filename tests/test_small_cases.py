@@ -325,3 +325,24 @@ def test_second_writer_is_refused(spark, scratch):
             table.bulk_load(path, 1)
     table.bulk_load(path, 1)
     assert [r.cell_value for r in table.current().collect()] == ["v"]
+
+
+def test_validated_load_refuses_misplaced_files(spark, scratch, monkeypatch):
+    from cellforge.plans import load as load_plan
+
+    src = spark.createDataFrame([("1", "a"), ("5", "b")], "id string, v string")
+    spec = LoadSpec(table="t", family="cf", columns=("ID", "V"), statement="select * from src",
+                    order_by=())
+    table = CellTable(spark, os.path.join(scratch, "store"))
+    load_plan.run_load(spark, spec, "20191101", table, REGIONS, tables={"src": src},
+                       fs_root=scratch, validate=True)
+    assert sorted(r.row_key for r in table.current().collect()) == ["1", "5"]
+    # Region bounds that disagree with the files' placement make the check fail.
+    shifted = order_regions([Region(0, "", "5"), Region(1, "5", "6"), Region(2, "6", "")])
+    real_check = load_plan.check_cell_files
+    monkeypatch.setattr(load_plan, "check_cell_files",
+                        lambda s, d, _regions: real_check(s, d, shifted))
+    with pytest.raises(ValueError, match="misplaced"):
+        load_plan.run_load(spark, spec, "20191102", table, REGIONS, tables={"src": src},
+                           fs_root=scratch, validate=True)
+    assert sorted(r.version for r in table.current().collect()) == [20191101, 20191101]
