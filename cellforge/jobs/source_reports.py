@@ -177,15 +177,15 @@ def approx_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """HLL estimates of distinct source keys and distinct stored rows.
 
     Both inputs feed one aggregation (each side fills its own column), so the
-    two estimates come out of a single pass without a join.
+    two estimates come out of a single pass without a join.  A stored row is
+    (table, row key); it enters the sketch as one 64-bit hash of the pair,
+    whose collisions are negligible next to the stated 2% error.  The
+    relative standard deviation is 0.5%, so 2% is a four-sigma bound.
     """
     t = Tables(spark, data_dir)
-    keys = T.StructType([T.StructField("table_name", T.StringType()),
-                         T.StructField("row_key", T.StringType())])
-    src = t.risk_results.select(F.col("req_id").alias("_src"),
-                                F.lit(None).cast(keys).alias("_store"))
+    src = t.risk_results.select(F.col("req_id").alias("_src"), F.lit(None).cast("long").alias("_store"))
     store = t.stored_cells.select(F.lit(None).cast("string").alias("_src"),
-                                  F.struct("table_name", "row_key").alias("_store"))
+                                  F.xxhash64("table_name", "row_key").alias("_store"))
     both = src.unionByName(store)
     return both.agg(F.approx_count_distinct("_src", 0.005).cast("double").alias("source_keys"),
                     F.approx_count_distinct("_store", 0.005).cast("double").alias("store_keys"))

@@ -26,19 +26,19 @@ MAX_RANGE_PARTITIONS = 100_000
 
 
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """A partition count that grows with the data: Catalyst's size estimate of
-    ``df`` over ``target_bytes``, at least the session's shuffle partitions.
+    """A partition count that follows the data: Catalyst's size estimate of
+    ``df`` over ``target_bytes`` (at least one, at most ``MAX_RANGE_PARTITIONS``).
 
     Range partitions are not coalesced or split at run time the way hash
-    shuffles are, so their number is chosen from the input's size up front.
+    shuffles are, so their number is chosen from the input's size up front,
+    not from the session's shuffle setting: a small input gets a few files, a
+    large one as many tasks as its size calls for.
     """
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
-        return floor
-    return max(floor, min(MAX_RANGE_PARTITIONS, -(-size // target_bytes)))
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(MAX_RANGE_PARTITIONS, -(-size // target_bytes)))
 
 
 def range_partition(df: DataFrame, partitions: int | None = None) -> DataFrame:
