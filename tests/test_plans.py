@@ -35,7 +35,9 @@ def test_records_are_partitioned_before_expanding_into_cells(spark, small_dir):
     spec = t.specs()[RISK_TABLE]
     load = resolve(spec, "20191101")
     records = plan.extract(spark, load, {"risk_results": t.risk_results}, latest_only=True)
-    text = plan_text(plan.build_cells(records, spec, t.regions(RISK_TABLE)))
+    sized = plan_text(plan.build_cells(records, spec, t.regions(RISK_TABLE)))
+    assert "Exchange" in sized[sized.index("Generate"):]
+    text = plan_text(plan.build_cells(records, spec, t.regions(RISK_TABLE), partitions=4))
     generate = text.index("Generate")
     assert "rangepartitioning" in text[generate:]
 
