@@ -25,20 +25,29 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 MAX_RANGE_PARTITIONS = 100_000
 
 
-def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """A partition count that follows the data: Catalyst's size estimate of
-    ``df`` over ``target_bytes`` (at least one, at most ``MAX_RANGE_PARTITIONS``).
+# Below this many input bytes per partition, more partitions only add tasks.
+MIN_PARTITION_BYTES = 1024 * 1024
+
 
-    Range partitions are not coalesced or split at run time the way hash
-    shuffles are, so their number is chosen from the input's size up front,
-    not from the session's shuffle setting: a small input gets a few files, a
-    large one as many tasks as its size calls for.
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """A partition count that follows the data.
+
+    From Catalyst's size estimate of ``df``: one partition per
+    ``target_bytes``, and never fewer than two tasks per core while each
+    partition still gets at least ``MIN_PARTITION_BYTES`` (the work after a
+    range shuffle - expanding records into cells, sorting, writing - is
+    CPU-bound and should use every core).  Range partitions are not
+    coalesced or split at run time the way hash shuffles are, so the count
+    is chosen up front rather than taken from the session's shuffle setting.
     """
+    spark = df.sparkSession
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
-        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(MAX_RANGE_PARTITIONS, -(-size // target_bytes)))
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = -(-size // target_bytes)
+    by_cores = min(2 * spark.sparkContext.defaultParallelism, -(-size // MIN_PARTITION_BYTES))
+    return max(1, min(MAX_RANGE_PARTITIONS, max(by_size, by_cores)))
 
 
 def range_partition(df: DataFrame, partitions: int | None = None) -> DataFrame:
