@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m cellforge <job> <data_dir> [<output_dir>] [--master local[8]]
+    python -m cellforge load <table> <yyyyMMdd> <data_dir> --store <root> [--root <fs root>]
 
 ``<job>`` is a job name such as ``run_load`` or ``current_cells`` (see
 ``python -m cellforge --list``).  The result is written as Parquet to
@@ -33,7 +34,32 @@ def jobs() -> dict:
     return found
 
 
+def load_command(argv: list[str]) -> int:
+    """``load <table> <yyyyMMdd> <data_dir> --store <root> [--root <fs root>]``."""
+    from .jobs.loads import load_table
+
+    parser = argparse.ArgumentParser(prog="python -m cellforge load")
+    parser.add_argument("table")
+    parser.add_argument("data_date")
+    parser.add_argument("data_dir")
+    parser.add_argument("--store", required=True, help="folder holding the target tables")
+    parser.add_argument("--root", default=None, help="file-system root for staging and cell files")
+    parser.add_argument("--validate", action="store_true", help="check cell files before loading")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(master=args.master)
+    cells = load_table(spark, args.data_dir, args.table, args.data_date, store_root=args.store,
+                       fs_root=args.root, validate=args.validate)
+    print(f"{args.table} {args.data_date}: {cells.count()} current cells")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    import sys
+
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "load":
+        return load_command(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m cellforge")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -18,6 +18,42 @@ from .common import CUSTOMER_TABLE, DATA_DATE, RISK_TABLE, Tables, fresh_table,
 from .source_reports import SHOWN
 
 
+def source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every table of a data folder (``<name>.parquet``), by name, for the
+    extract statements to select from."""
+    from ..sources import fs as files
+
+    names = [n[:-len(".parquet")] for n in files.list_names(spark, data_dir) if n.endswith(".parquet")]
+    return {n: spark.read.parquet(os.path.join(data_dir, f"{n}.parquet")) for n in names}
+
+
+def load_table(spark: SparkSession, data_dir: str, table: str, data_date: str,
+               store_root: str | None = None, fs_root: str | None = None,
+               validate: bool = False) -> DataFrame:
+    """Load ``table`` for ``data_date`` (``yyyyMMdd``) from the tables of a folder.
+
+    The table's settings come from ``load_specs`` and its regions from
+    ``region_bounds`` in the same folder; the extract statement runs over
+    the folder's tables.  The target lives under ``store_root`` (default: a
+    fresh folder under the session's shared folder, started from the
+    folder's ``stored_cells`` rows of that table); staging and cell files
+    resolve under ``fs_root``.  Returns the table's current cells.
+    """
+    t = Tables(spark, data_dir)
+    specs = t.specs()
+    if table not in specs:
+        raise ValueError(f"no load settings for table {table}")
+    regions = t.regions(table)
+    work = fs_root or work_dir(spark, f"load-{table}")
+    if store_root is None:
+        target = fresh_table(spark, work, t, table, regions)
+    else:
+        target = CellTable(spark, os.path.join(store_root, table))
+    plan.run_load(spark, specs[table], data_date, target, regions,
+                  tables=source_tables(spark, data_dir), fs_root=work, validate=validate)
+    return target.current()
+
+
 def run_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly load of the risk results for 20191101 into the existing store.
 
@@ -26,14 +62,7 @@ def run_load(spark: SparkSession, data_dir: str) -> DataFrame:
     upserted at version 20191101 into the table as the store holds it.
     Returns the table's current cells.
     """
-    t = Tables(spark, data_dir)
-    spec = t.specs()[RISK_TABLE]
-    regions = t.regions(RISK_TABLE)
-    work = work_dir(spark, "run_load")
-    table = fresh_table(spark, work, t, RISK_TABLE, regions)
-    plan.run_load(spark, spec, DATA_DATE, table, regions,
-                  tables={"risk_results": t.risk_results}, fs_root=work)
-    return table.current()
+    return load_table(spark, data_dir, RISK_TABLE, DATA_DATE)
 
 
 # Current cells of the risk table after the 20191101 load: stored entries

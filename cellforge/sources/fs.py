@@ -78,6 +78,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries (files and folders) directly under ``path``."""
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds at least one visible data file."""
     fs, p = _jvm_path(spark, path)
