@@ -18,12 +18,18 @@ from .common import CUSTOMER_TABLE, DATA_DATE, RISK_TABLE, Tables, fresh_table,
 from .source_reports import SHOWN
 
 
-def source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every table of a data folder (``<name>.parquet``), by name, for the
-    extract statements to select from."""
+def source_tables(spark: SparkSession, data_dir: str,
+                  statement: str | None = None) -> dict[str, DataFrame]:
+    """Tables of a data folder (``<name>.parquet``), by name, for an extract
+    statement to select from; with ``statement``, only the tables whose name
+    occurs in it as a word."""
+    import re
+
     from ..sources import fs as files
 
     names = [n[:-len(".parquet")] for n in files.list_names(spark, data_dir) if n.endswith(".parquet")]
+    if statement is not None:
+        names = [n for n in names if re.search(rf"\b{re.escape(n)}\b", statement, re.IGNORECASE)]
     return {n: spark.read.parquet(os.path.join(data_dir, f"{n}.parquet")) for n in names}
 
 
@@ -50,7 +56,8 @@ def load_table(spark: SparkSession, data_dir: str, table: str, data_date: str,
     else:
         target = CellTable(spark, os.path.join(store_root, table))
     plan.run_load(spark, specs[table], data_date, target, regions,
-                  tables=source_tables(spark, data_dir), fs_root=work, validate=validate)
+                  tables=source_tables(spark, data_dir, specs[table].statement), fs_root=work,
+                  validate=validate)
     return target.current()
 
 
