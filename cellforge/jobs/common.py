@@ -31,11 +31,16 @@ class Tables:
         apply_settings(spark)
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return self.spark.read.parquet(os.path.join(self.data_dir, f"{name}.parquet"))
+        # One DataFrame per table: the file listing and schema are read once.
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(
+                os.path.join(self.data_dir, f"{name}.parquet"))
+        return self._frames[name]
 
     def specs(self) -> dict[str, LoadSpec]:
         return read_specs(self.load_specs)
