@@ -29,11 +29,22 @@ def latest_struct(columns: list[str], order_by: list[str]) -> F.Column:
     return F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(ordered)])
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_dedup_upsert(spark: SparkSession, source_path: str, schema: T.StructType,
                        key: str, order_by: list[str], target_path: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       fmt: str = "parquet") -> StreamingQuery:
-    """Start the stream; the target holds every version of changed keys."""
+                       fmt: str = "parquet", rocksdb_state: bool = True) -> StreamingQuery:
+    """Start the stream; the target holds every version of changed keys.
+
+    The state holds one row per key for as long as the stream runs, so a new
+    checkpoint keeps it in the RocksDB state store (on local disk, spilled
+    and snapshotted to the checkpoint) rather than in executor memory.  An
+    existing checkpoint keeps the store it was started with.
+    """
+    if rocksdb_state and not fs.exists(spark, posixpath.join(checkpoint, "offsets")):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
