@@ -54,6 +54,7 @@ def test_staged_load_stream_equals_one_pass(spark, scratch):
         "/hinput/t/20191101/x1.txt": ["ID,A,B", "1,a,b", "2,c,d", "", "3,e"],
         "/hinput/t/20191101/x2.txt": ["1,z,z", ",q,q"],
         "/hinput/t/20191201/x1.txt": ["2,n,n\r"],
+        "/hinput/other/20191201/x1.txt": ["9,q,q"],
     }
 
     def place(names):
@@ -80,7 +81,7 @@ def test_staged_load_stream_equals_one_pass(spark, scratch):
     assert got == [("1", "A", 20191101, "z"), ("1", "B", 20191101, "z"),
                    ("2", "A", 20191201, "n"), ("2", "B", 20191201, "n")]
     reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(skipped, "batch=*")).collect())
-    assert reasons == ["blank", "empty_key", "header", "short"]
+    assert reasons == ["blank", "empty_key", "header", "short", "unknown_table"]
 
 
 def test_late_rows_by_window_and_write_time(spark, scratch):
