@@ -219,3 +219,35 @@ def test_compaction_keeps_current_cells(spark, small_dir):
     assert before == after
     per_cell = compacted.groupBy("table_name", "row_key", "family", "qualifier").count()
     assert per_cell.agg(F.max("count")).first()[0] <= 2
+
+
+def test_results_do_not_depend_on_partition_counts(spark, small_dir):
+    from cellforge.jobs import loads as load_jobs
+    from cellforge.jobs import regions as region_jobs
+    from cellforge.jobs import store_reports
+
+    jobs = [load_jobs.dedup_last, store_reports.current_cells, store_reports.version_diff,
+            region_jobs.sort_by_row_key, store_reports.reconcile_store_with_source]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(tuple, job(spark, small_dir).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1] == results[2]
+
+
+def test_cells_do_not_depend_on_range_partitions(spark, small_dir):
+    from cellforge.jobs.common import Tables
+    from cellforge.plans import load as plan
+    from cellforge.spec import resolve
+
+    t = Tables(spark, small_dir)
+    spec = t.specs()["txn_risk"]
+    load = resolve(spec, "20191101")
+    records = plan.extract(spark, load, {"risk_results": t.risk_results}, latest_only=True)
+    outs = [sorted(map(tuple, plan.build_cells(records, spec, t.regions("txn_risk"), partitions=n).collect()))
+            for n in (1, 5, 17)]
+    assert outs[0] == outs[1] == outs[2] and outs[0]
