@@ -36,7 +36,8 @@ def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source column: nulls, empty strings, the text NULL and padded values."""
     df = Tables(spark, data_dir).risk_results
     types = {f.name: f.dataType for f in df.schema.fields}
-    pad = r"^[ \t\r\n]|[ \t\r\n]$"
+    # Padded: trimming space, tab, CR and LF from both ends changes the value.
+    blanks = F.lit(" \t\r\n")
 
     def only_text(c, cond):
         if isinstance(types[c], T.StringType):
@@ -47,7 +48,7 @@ def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "null_count": lambda c: F.count_if(F.col(c).isNull()),
         "empty_count": lambda c: only_text(c, lambda x: x == ""),
         "null_text_count": lambda c: only_text(c, lambda x: x == "NULL"),
-        "padded_count": lambda c: only_text(c, lambda x: (x != "") & x.rlike(pad)),
+        "padded_count": lambda c: only_text(c, lambda x: (x != "") & (F.btrim(x, blanks) != x)),
     }
     return _per_column(df, metrics, df.columns)
 
