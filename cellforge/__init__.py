@@ -8,6 +8,9 @@ Sub-packages:
 * ``plans`` - whole loads built from the operators;
 * ``streaming`` - continuous loads with Structured Streaming;
 * ``jobs`` - ready-made jobs over a folder of source tables.
+
+``python -m cellforge --list`` shows the jobs; ``python -m cellforge load
+<table> <yyyyMMdd> <folder> --store <root>`` runs one table's load.
 """
 
 __version__ = "0.1.0"
