@@ -39,7 +39,3 @@ def is_header(col: Column, qualifiers: list[str], delimiter: str) -> Column:
     """Whether a line equals the column names joined, ignoring case."""
     return F.lower(col) == F.lit(header_text(qualifiers, delimiter).lower())
 
-
-def utf8_length(col: Column) -> Column:
-    """Length of the text in UTF-8 bytes."""
-    return F.octet_length(col)

@@ -153,11 +153,6 @@ def extract_row_key(lines: DataFrame, delimiter: str, line_col: str = "line") ->
     return lines.withColumn("row_key", F.substring_index(F.col(line_col), delimiter, 1))
 
 
-def split_fields(lines: DataFrame, delimiter: str, line_col: str = "line") -> DataFrame:
-    """The line's fields split on the literal delimiter, empty fields kept."""
-    return lines.withColumn("_fields", F.split(F.col(line_col), quote_pattern(delimiter), -1))
-
-
 def parse_fields(lines: DataFrame, columns: list[str], delimiter: str,
                  line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Name the fields of each line by position.

@@ -346,3 +346,18 @@ def test_validated_load_refuses_misplaced_files(spark, scratch, monkeypatch):
         load_plan.run_load(spark, spec, "20191102", table, REGIONS, tables={"src": src},
                            fs_root=scratch, validate=True)
     assert sorted(r.version for r in table.current().collect()) == [20191101, 20191101]
+
+
+def test_merge_and_rollback_on_frames(spark):
+    from cellforge.operators.store import merge_load, without_version
+
+    schema = "row_key string, family string, qualifier string, version long, cell_value string"
+    existing = spark.createDataFrame([("k", "f", "a", 5, "old"), ("k", "f", "b", 9, "kept"),
+                                      ("k", "f", "c", 3, "gone")], schema)
+    load = spark.createDataFrame([("k", "f", "a", "new"), ("k", "f", "b", "lower"), ("j", "f", "a", "x")],
+                                 "row_key string, family string, qualifier string, cell_value string")
+    merged = {(r.row_key, r.qualifier): (r.version, r.cell_value)
+              for r in merge_load(existing, load, 5).collect()}
+    assert merged == {("k", "a"): (5, "new"), ("k", "b"): (9, "kept"), ("k", "c"): (3, "gone"),
+                      ("j", "a"): (5, "x")}
+    assert sorted(r.qualifier for r in without_version(existing, 3).collect()) == ["a", "b"]
