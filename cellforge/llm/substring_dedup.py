@@ -77,7 +77,7 @@ def _stretches_of(docs: DataFrame, window: int, shared: np.ndarray | None) -> Da
                     "doc_id": frame["doc_id"].astype("Int64").to_numpy()[begin + text],
                     "text_key": frame["text_key"].to_numpy()[begin + text],
                     "first": first - words.first[text], "anchor": anchor,
-                    "words": None if shared is None else [words.data[a:b].decode() for a, b in slices]})
+                    "words": None if shared is None else pd.Series([words.data[a:b].decode() for a, b in slices], dtype=object)})
 
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
             .mapInPandas(cut, "doc_id long, text_key long, first int, anchor long, words string"))
@@ -159,7 +159,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 stays[span["from"]:span["to"]] = False
             kept = words if stays.all() else [w for w, s in zip(words, stays.tolist()) if s]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"], dtype=object)
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     return (texts.join(repeated_passages(docs, window), ["doc_id", "text_key"], "left")
