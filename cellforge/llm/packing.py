@@ -12,36 +12,48 @@ from pyspark.sql import functions as F
 
 # Documents packed together by one task.
 GROUP_DOCS = 4000
+# Words whose ids a Python worker remembers, at most.
+KNOWN_WORDS = 1_000_000
 # A token's attention to others, relative to its own cost, at full length.
 ATTENTION = 1.0
 
 PIECES = ("doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary")
 
 
-class WordEncoder(dict):
-    """Token ids of text, remembering those of every word.
+class WordEncoder:
+    """Token ids of text, remembering those of every word in ``known``.
 
     The tokenizer always ends a token before a space that has a letter or sign
-    after it, so the stretches between such spaces can be encoded one by one.
+    after it, between a letter and a full stop or comma, and around a single
+    line break.  What lies between such places can be encoded on its own.
     """
 
-    split = re.compile(r" (?=\S)").split
+    words = re.compile(r" (?=\S)").split
+    parts = re.compile(r"(?<=[^\W\d_])(?=[.,])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)").split
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known: dict[str, bytes]):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.known = Tokenizer.from_str(definition), known
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _part(self, part: str) -> bytes:
+        ids = self.known.get(part)
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+            self.known[part] = ids
+        return ids
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(" " + word)
+    def _word(self, word: str) -> bytes:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        ids = self.known[word] = b"".join(map(self._part, self.parts(word)))
         return ids
 
     def __call__(self, text: str) -> bytes:
-        first, *words = self.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        known = self.known
+        first, *rest = self.words(text)
+        words = [first, *[" " + word for word in rest]]
+        return b"".join([known.get(word) or self._word(word) for word in words])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int) -> DataFrame:
@@ -52,9 +64,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int) -> Da
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
+    # A broadcast value lives as long as the Python worker, so the words that
+    # one task has met are known to the next.
+    known = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = WordEncoder(definition), np.array([end_id], "<u4").tobytes()
+        encode, end = WordEncoder(definition, known.value), np.array([end_id], "<u4").tobytes()
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
