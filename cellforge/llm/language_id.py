@@ -15,7 +15,7 @@ from .common import broadcast_if_small, saved
 # Byte trigrams are counted in this many cells.
 CELLS = 1 << 15
 # Labelled documents per language that the model is fitted on, at most.
-SAMPLE_DOCS = 2000
+SAMPLE_DOCS = 1000
 STEPS = 20
 # What a further language must add to the log-likelihood, per log of the
 # number of trigrams.
