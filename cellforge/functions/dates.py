@@ -74,8 +74,12 @@ def month_starts(first: str, last: str) -> list[dt.date]:
 
 
 def midnight(day: dt.date) -> Column:
-    """Midnight of ``day`` as a ``timestamp_ntz`` literal."""
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+    """Midnight of ``day`` as a ``timestamp_ntz``.
+
+    Made from text, because a Python datetime would be read in the driver's
+    time zone.
+    """
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_millis(day: dt.date) -> int:

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import normalise_date_text
 from .common import RISK_TABLE, Tables
 
-# Largest number of data dates matched against source rows by a broadcast
-# range join; one log row per date and table keeps this far away.
-MAX_LOGGED_DATES = 100_000
-
 
 def runs(t: Tables) -> DataFrame:
     """The load log, one row per run, with normalised date and status."""
@@ -65,15 +61,14 @@ def late_row_reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("data_date").agg(F.max("finished_at").alias("last_success_at"))
             .select("data_date", "last_success_at",
                     F.to_date("data_date", "yyyyMMdd").alias("_end")))
-    n_dates = good.count()
-    if n_dates > MAX_LOGGED_DATES:
-        raise ValueError(f"{n_dates} logged dates exceed the broadcast bound")
-    dates = good.select("*", F.add_months("_end", -1).alias("_begin"))
-    rows = t.risk_results.select("trn_time", "time_stamp")
-    # A bounded list of dates (checked above) matched by time range.
-    joined = rows.join(F.broadcast(dates),
-                       (rows.trn_time > dates._begin.cast("timestamp_ntz")) &
-                       (rows.trn_time < dates._end.cast("timestamp_ntz")))
+    # A date is joined with the rows of each month that its window touches.
+    dates = (good.withColumn("_begin", F.add_months("_end", -1))
+             .withColumn("_month", F.explode(F.sequence(F.trunc("_begin", "MM"), F.trunc("_end", "MM"),
+                                                        F.expr("interval 1 month")))))
+    rows = t.risk_results.select("trn_time", "time_stamp", F.trunc("trn_time", "MM").alias("_month"))
+    joined = rows.join(dates, "_month").where(
+        (F.col("trn_time") > F.col("_begin").cast("timestamp_ntz"))
+        & (F.col("trn_time") < F.col("_end").cast("timestamp_ntz")))
     written = F.timestamp_millis("time_stamp").cast("timestamp_ntz")
     late = joined.where(written > F.col("last_success_at"))
     return (late.groupBy("data_date", "last_success_at")

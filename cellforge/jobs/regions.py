@@ -53,7 +53,7 @@ def sort_by_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def compute_split_keys(spark: SparkSession, data_dir: str, regions: int = 8) -> DataFrame:
     """Exact split keys cutting the distinct request keys into 8 equal regions."""
     t = Tables(spark, data_dir)
-    ranked = rg.stable_ranks(_keys(t))
+    ranked = rg.rank_keys(_keys(t))
     n = ranked.count()
     ranks = rg.equal_split_ranks(n, regions)
     found = rg.keys_at_ranks(ranked, ranks)
@@ -96,7 +96,7 @@ def split_oversized_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = sorted({c for region_cuts in cuts for c in region_cuts})
     found = {}
     if wanted:
-        found = rg.keys_at_ranks(rg.stable_ranks(keys), wanted)
+        found = rg.keys_at_ranks(rg.rank_keys(keys), wanted)
     out, lo = [], 0
     for region, c, region_cuts in zip(regions, counts, cuts):
         edges = [region.start_key] + [found[x] for x in region_cuts] + [region.end_key]

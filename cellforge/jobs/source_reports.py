@@ -129,8 +129,7 @@ def boundary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows whose time falls exactly on a monthly window bound."""
     df = Tables(spark, data_dir).risk_results
     bounds = _month_bounds()
-    stamps = [dt.datetime(d.year, d.month, d.day) for d in bounds]
-    return (df.where(F.col("trn_time").isin(stamps))
+    return (df.where(F.col("trn_time").isin(*map(midnight, bounds)))
               .select("req_id", "trn_time",
                       F.date_format("trn_time", "yyyyMMdd").alias("data_date")))
 

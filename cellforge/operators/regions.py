@@ -73,11 +73,8 @@ def assign_regions(df: DataFrame, regions: list[Region], key: str = "row_key",
     """Add ``region_id``; optionally put each region into its own partition."""
     out = df.withColumn("region_id", region_of(F.col(key), regions))
     if one_partition_per_region and regions:
-        slot = {r.region_id: i for i, r in enumerate(regions)}
-        slot_col = F.lit(None).cast("int")
-        for rid, i in slot.items():
-            slot_col = F.when(F.col("region_id") == rid, F.lit(i)).otherwise(slot_col)
-        out = (out.withColumn("_slot", slot_col)
+        slots = [Region(i, r.start_key, r.end_key) for i, r in enumerate(regions)]
+        out = (out.withColumn("_slot", region_of(F.col(key), slots))
                   .repartitionById(len(regions), "_slot").drop("_slot"))
     return out
 
@@ -108,6 +105,7 @@ def rank_keys(keys: DataFrame, key: str = "row_key", partitions: int | None = No
     which a broadcast join adds.  No task ever sees more than its own range
     and the output keeps the range partitioning.
     """
+    from ..session import shared_dir
     from ..sources.cellfiles import partitions_for
 
     distinct = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
@@ -116,6 +114,10 @@ def rank_keys(keys: DataFrame, key: str = "row_key", partitions: int | None = No
     tagged = ordered.select(F.col(key), F.monotonically_increasing_id().alias("_id"))
     tagged = tagged.select(F.col(key), F.shiftright("_id", 33).alias("_part"),
                            F.col("_id").bitwiseAND(F.lit(_LOW_BITS)).alias("_idx"))
+    # The numbering is read twice below.  Written once, it is the same for both
+    # reads and for a task that runs again after a lost executor.
+    shared_dir(keys.sparkSession)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -139,19 +141,6 @@ def sort_by_row_key(df: DataFrame, key: str = "row_key",
     return df.repartitionByRange(n, key).sortWithinPartitions(key)
 
 
-def stable_ranks(keys: DataFrame, key: str = "row_key") -> DataFrame:
-    """``rank_keys`` written to the session's checkpoint folder.
-
-    Positions come from row numbering, which Spark treats as nondeterministic;
-    checkpointing fixes them once, so later reads (and a task retried after a
-    lost executor) see the same positions.
-    """
-    from ..session import shared_dir
-
-    shared_dir(keys.sparkSession)
-    return rank_keys(keys, key).checkpoint(eager=True)
-
-
 def keys_at_ranks(ranked: DataFrame, ranks: list[int], key: str = "row_key") -> dict[int, str]:
     """Keys at the given positions of a ranked key set (a handful of rows)."""
     if not ranks:

@@ -69,10 +69,20 @@ def extract(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame
     """
     spec = load.spec
     if tables is not None:
+        hidden = {}
         for name, df in tables.items():
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+                hidden[name] = spark.table(name)
             view = latest_source_rows(df, load) if latest_only else df
             view.createOrReplaceTempView(name)
-        return spark.sql(load.sql)
+        try:
+            return spark.sql(load.sql)
+        finally:
+            # The statement is resolved by now; the caller's own views return.
+            for name in tables:
+                spark.catalog.dropTempView(name)
+            for name, view in hidden.items():
+                view.createOrReplaceTempView(name)
     if jdbc_options is not None:
         begin = dt.datetime.combine(load.window_begin, dt.time())
         end = dt.datetime.combine(load.window_end, dt.time())

@@ -22,7 +22,8 @@ SORT = ["region_id", "row_key", "family", "qualifier"]
 
 # Aim for range partitions of about this many input bytes each.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 100_000
+# Spark reports a size beyond this when it knows nothing about the data.
+UNKNOWN_BYTES = 1 << 60
 
 
 # Below this many input bytes per partition, more partitions only add tasks.
@@ -39,15 +40,16 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
     CPU-bound and should use every core).  Range partitions are not
     coalesced or split at run time the way hash shuffles are, so the count
     is chosen up front rather than taken from the session's shuffle setting.
+    Data of unknown size (a JDBC source, rows from the driver) gets a partition
+    per core; pass the count where such a source is large.
     """
     spark = df.sparkSession
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= UNKNOWN_BYTES:
+        return spark.sparkContext.defaultParallelism
     by_size = -(-size // target_bytes)
     by_cores = min(2 * spark.sparkContext.defaultParallelism, -(-size // MIN_PARTITION_BYTES))
-    return max(1, min(MAX_RANGE_PARTITIONS, max(by_size, by_cores)))
+    return max(1, by_size, by_cores)
 
 
 def range_partition(df: DataFrame, partitions: int | None = None) -> DataFrame:

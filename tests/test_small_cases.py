@@ -1,5 +1,6 @@
 """Hand-derived cases for the loader's rules, on rows built in the test."""
 
+import time
 import datetime as dt
 import os
 
@@ -361,3 +362,32 @@ def test_merge_and_rollback_on_frames(spark):
     assert merged == {("k", "a"): (5, "new"), ("k", "b"): (9, "kept"), ("k", "c"): (3, "gone"),
                       ("j", "a"): (5, "x")}
     assert sorted(r.qualifier for r in without_version(existing, 3).collect()) == ["a", "b"]
+
+
+def test_window_does_not_depend_on_the_drivers_time_zone(spark, monkeypatch):
+    rows = spark.sql("""select * from values (timestamp_ntz'2019-10-01 00:00:00'), (timestamp_ntz'2019-10-01 00:00:01'),
+                        (timestamp_ntz'2019-10-31 23:59:59'), (timestamp_ntz'2019-11-01 00:00:00') as t(trn_time)""")
+    monkeypatch.setenv("TZ", "Asia/Shanghai")
+    time.tzset()
+    try:
+        kept = rec.window_filter(rows, "trn_time", "20191101").selectExpr("cast(trn_time as string)").collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert sorted(r[0] for r in kept) == ["2019-10-01 00:00:01", "2019-10-31 23:59:59"]
+
+
+def test_key_positions_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        keys = spark.range(20000).selectExpr("cast(id as string) as row_key")
+        got = {r.row_key: r.position for r in rank_keys(keys, partitions=7).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == {key: place for place, key in enumerate(sorted(map(str, range(20000))))}
+
+
+def test_rows_from_the_driver_get_few_partitions(spark):
+    from cellforge.sources.cellfiles import partitions_for
+
+    assert partitions_for(spark.createDataFrame([(1,)], "a int")) <= spark.sparkContext.defaultParallelism
