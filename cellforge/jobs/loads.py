@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ..operators import records as rec
 from ..operators import store as st
-from ..operators.regions import assign_regions, table_regions
+from ..operators.regions import Region, assign_regions, order_regions, table_regions
 from ..plans import load as plan
 from ..sources import cellfiles, encoded, staging
 from ..sources.store_table import CellTable
-from ..spec import resolve, spec_problems
+from ..spec import LoadSpec, resolve, spec_problems
 from .common import CUSTOMER_TABLE, DATA_DATE, RISK_TABLE, Tables, fresh_table, work_dir
 from .source_reports import SHOWN
 
@@ -246,7 +246,8 @@ def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every configured table's load for 20191101; report loaded or failed.
 
     A table fails when its settings set both month and day or when its target
-    has no regions; it then loads nothing, and the others go on.
+    has no regions; it then loads nothing, and the others go on.  Any other
+    error is a fault of the run, not of the settings, and stops it.
     """
     t = Tables(spark, data_dir)
     bounds = t.region_bounds
@@ -255,23 +256,53 @@ def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
     for name, spec in sorted(t.specs().items()):
         regions = table_regions(bounds, name)
-        problems = [p for p in spec_problems(spec, len(regions))
-                    if p in ("month_and_day", "no_regions", "bad_interval", "delimiter_length")]
-        if problems:
+        if {"month_and_day", "no_regions"} & set(spec_problems(spec, len(regions))):
             results.append((name, "failed", 0))
             continue
         table = CellTable(spark, os.path.join(work, "store", name))
-        try:
-            result = plan.run_load(spark, spec, DATA_DATE, table, regions,
-                                   tables=sources, fs_root=work)
-        except Exception:
-            results.append((name, "failed", 0))
-            continue
+        result = plan.run_load(spark, spec, DATA_DATE, table, regions, tables=sources, fs_root=work)
         loaded = table.entries().where(F.col("batch") == result.batch).count()
         results.append((name, "loaded", loaded))
     return spark.createDataFrame(results, "table_name string, status string, cells_loaded long")
 
 
+def run_load_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load accepted results with their customer's name into an empty table.
+
+    The statement joins two tables, filters by status, renames the key and
+    has its window on the time of the result.
+    """
+    t = Tables(spark, data_dir)
+    spec = LoadSpec(
+        table="risk_hits", family="h", columns=("RID", "NAME", "AMOUNT", "JUDGED", "WRITTEN"), months=1,
+        order_by=("written",), statement="""
+            select r.req_id as rid, c.cst_name as name, r.trn_amt as amount, r.acc_rst_time as judged,
+                   r.time_stamp as written
+            from risk_results r left join cust_profiles c on r.cst_no = c.cst_no
+            where r.status = '2' and r.acc_rst_time > date_begin and r.acc_rst_time < date_end""")
+    work = work_dir(spark, "run_load_by_statement")
+    table = CellTable(spark, os.path.join(work, "store", spec.table))
+    plan.run_load(spark, spec, DATA_DATE, table, order_regions([Region(0, "", "")]),
+                  tables={"risk_results": t.risk_results, "cust_profiles": t.cust_profiles}, fs_root=work)
+    return table.current()
+
+
+RUN_LOAD_BY_STATEMENT_SQL = """
+WITH hits AS (
+  SELECT r.req_id, c.cst_name, r.trn_amt, r.acc_rst_time, r.time_stamp
+  FROM risk_results r LEFT JOIN cust_profiles c ON r.cst_no = c.cst_no
+  WHERE r.status = '2' AND r.acc_rst_time > TIMESTAMP '2019-10-01' AND r.acc_rst_time < TIMESTAMP '2019-11-01'
+  QUALIFY row_number() OVER (PARTITION BY r.req_id ORDER BY r.time_stamp DESC NULLS LAST, c.cst_name DESC NULLS LAST,
+                             r.trn_amt DESC NULLS LAST, r.acc_rst_time DESC NULLS LAST) = 1
+)
+SELECT req_id AS row_key, 'h' AS family, qualifier, CAST(20191101 AS BIGINT) AS version, cell_value
+FROM (SELECT req_id, coalesce(cst_name, 'NULL') AS "NAME", coalesce(CAST(trn_amt AS VARCHAR), 'NULL') AS "AMOUNT",
+             coalesce(strftime(acc_rst_time, '%Y-%m-%d %H:%M:%S.%f'), 'NULL') AS "JUDGED",
+             coalesce(CAST(time_stamp AS VARCHAR), 'NULL') AS "WRITTEN" FROM hits)
+UNPIVOT (cell_value FOR qualifier IN ("NAME", "AMOUNT", "JUDGED", "WRITTEN"))
+"""
+
+
 def run_load_daily_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven-day, ';'-delimited daily configuration for 20191101 into an empty table."""
     t = Tables(spark, data_dir)

@@ -4,16 +4,16 @@
 over JDBC, or dumps already staged) to the table's current cells:
 
 1. resolve the settings for the date: window, SQL, dated paths;
-2. extract the window and stage it as delimited lines under the dated
-   input directory (replacing that date only);
+2. run the statement once, keep its rows in the shared folder and stage them
+   as delimited lines under the dated input directory (that date only);
 3. keep the latest record per key;
 4. cut the records into target regions and range-partition them, *then*
    expand them into cells, so the shuffle moves records, not cells;
 5. write sorted cell files, one directory per region;
 6. move the files into the table as version ``yyyyMMdd`` of the date.
 
-From the extracted rows on, the load has two shuffles: one for keep-last
-and one range partitioning that also orders the output.  Every directory
+From the extracted rows on, the cells take two shuffles: one for keep-last
+and one range partitioning that also orders the output.  Staging takes one.  Every directory
 change is prepared next to its target and swapped in at the end; when any
 step fails, staging and table stay as they were.
 """
@@ -22,22 +22,34 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import posixpath
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.render import render_value
 from ..functions.text import header_text, is_header, quote_pattern, strip_one_cr
-from ..operators.records import checked_key, dedup_last, export_delimited, window_filter
+from ..operators.records import checked_key, dedup_last, export_delimited
 from ..operators.regions import Region, assign_regions
+from ..session import new_work_dir
 from ..sources import fs
-from ..sources.cellfiles import range_partition, write_cell_files
-from ..sources.jdbc import jdbc_extract, timestamp_literal_style
+from ..sources.cellfiles import partitions_for, range_partition, write_cell_files
+from ..sources.jdbc import is_reachable, jdbc_extract, timestamp_literal_style
 from ..sources.staging import scan_staged
 from ..sources.store_table import CellTable
 from ..spec import LoadSpec, ResolvedLoad, resolve, under_root
 
 
+# The source row behind a row of the statement's result, where the result alone
+# lacks a column of the keep-last order.
+SOURCE_ROW = "_source_row"
+_SELECT = re.compile(r"^\s*select\s+(?!distinct\b|all\b)", re.IGNORECASE)
+
+
 @dataclasses.dataclass
 class LoadResult:
     table: str
@@ -45,27 +57,38 @@ class LoadResult:
     version: int
     batch: int
     staging_dir: str | None
+    source: str  # tables, database or staged
 
 
-def _column_for(df: DataFrame, name: str) -> str | None:
-    for c in df.columns:
-        if c.lower() == name.lower():
-            return c
-    return None
+def _column_for(names: list[str], name: str) -> str | None:
+    found = [c for c in names if c.lower() == name.lower()]
+    return found[0] if len(found) == 1 else None
 
 
-def extract(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame] | None = None,
-            jdbc_options: dict[str, str] | None = None, jdbc_partitions: int = 4,
-            latest_only: bool = False) -> DataFrame:
-    """Run the load's statement against its source.
-
-    With ``tables`` the statement runs in Spark SQL over those DataFrames,
-    registered under their names, so the window reaches the Parquet scan.
-    With ``latest_only`` each source table is first reduced to its latest row
-    per key inside the window (see ``latest_source_rows``), so the keep-last
-    rule may use columns the statement does not select.  With
-    ``jdbc_options`` the statement runs in the database, read in parallel
-    partitions of the window.
+def _select_rows(spark: SparkSession, load: ResolvedLoad) -> DataFrame:
+    """The statement's rows, with their source row if only that has an order column."""
+    rows = spark.sql(load.sql)
+    missing = [c for c in load.spec.order_by if _column_for(rows.columns, c) is None]
+    if not missing or not _SELECT.match(load.sql):
+        return rows
+    try:
+        wider = spark.sql(_SELECT.sub(f"select struct(*) as {SOURCE_ROW}, ", load.sql, count=1))
+    except AnalysisException:
+        # An aggregate or a union has no single source row; its own columns decide.
+        return rows
+    fields = wider.schema[SOURCE_ROW].dataType.names
+    return wider if any(_column_for(fields, c) for c in missing) else rows
+
+
+def run_statement(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame] | None = None,
+                  jdbc_options: dict[str, str] | None = None, jdbc_partitions: int = 4) -> DataFrame:
+    """Run the load's statement against its source, as given.
+
+    With ``tables`` it runs in Spark SQL over those DataFrames, registered
+    under their names while the statement is resolved, so the window reaches
+    the Parquet scan; views of the caller with the same names are put back.
+    With ``jdbc_options`` it runs in the database, read in parallel ranges of
+    the column that the window is on.  The result may carry ``SOURCE_ROW``.
     """
     spec = load.spec
     if tables is not None:
@@ -73,12 +96,10 @@ def extract(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame
         for name, df in tables.items():
             if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
                 hidden[name] = spark.table(name)
-            view = latest_source_rows(df, load) if latest_only else df
-            view.createOrReplaceTempView(name)
+            df.createOrReplaceTempView(name)
         try:
-            return spark.sql(load.sql)
+            return _select_rows(spark, load)
         finally:
-            # The statement is resolved by now; the caller's own views return.
             for name in tables:
                 spark.catalog.dropTempView(name)
             for name, view in hidden.items():
@@ -88,42 +109,76 @@ def extract(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame
         end = dt.datetime.combine(load.window_end, dt.time())
         style = timestamp_literal_style(jdbc_options)
         sql = load.sql if style == "date" else resolve(spec, load.data_date, style).sql
-        return jdbc_extract(spark, jdbc_options, sql, partition_column=spec.time_col,
+        return jdbc_extract(spark, jdbc_options, sql, partition_column=spec.window_column,
                             lower=begin, upper=end, num_partitions=jdbc_partitions)
     raise ValueError("give the source tables or JDBC options")
 
 
-def latest_source_rows(df: DataFrame, load: ResolvedLoad) -> DataFrame:
-    """The source's latest row per key within the load's window."""
-    spec = load.spec
-    key = _column_for(df, spec.key_column)
-    if key is None:
-        return df
-    rows = df
-    time_col = _column_for(df, spec.time_col)
-    if time_col is not None and (spec.months is not None or spec.days is not None
-                                 or "date_begin" in spec.statement):
-        rows = window_filter(df, time_col, load.window_end, spec.months, spec.days,
-                             closed=spec.closed)
-    order = [c for c in (_column_for(df, o) for o in spec.order_by) if c]
-    return dedup_last(rows, key, order)
-
-
-def staging_order(raw: DataFrame, spec: LoadSpec) -> DataFrame:
+def extract(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame] | None = None,
+            jdbc_options: dict[str, str] | None = None, jdbc_partitions: int = 4,
+            latest_only: bool = False) -> DataFrame:
+    """The rows of the load's statement; with ``latest_only`` the latest per key."""
+    rows = run_statement(spark, load, tables, jdbc_options, jdbc_partitions)
+    return latest_records(rows, load.spec) if latest_only else rows.drop(SOURCE_ROW)
+
+
+@contextmanager
+def extracted(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame] | None = None,
+              jdbc_options: dict[str, str] | None = None) -> Iterator[DataFrame]:
+    """The statement's rows, read from the source once and kept while in use.
+
+    A source can change between two reads, so the staged lines and the cells
+    of a load both come from this copy in the shared folder.
+    """
+    path = new_work_dir(spark, f"extract-{load.spec.table}")
+    try:
+        run_statement(spark, load, tables, jdbc_options).write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        fs.delete_own(spark, path)
+
+
+def write_order(rows: DataFrame, spec: LoadSpec) -> list[str]:
+    """The columns that tell which of two rows was written later.
+
+    Order columns come from the statement's result or else from its source
+    row; those found in neither take no part.
+    """
+    fields = rows.schema[SOURCE_ROW].dataType.names if SOURCE_ROW in rows.columns else []
+    order = []
+    for name in spec.order_by:
+        column, field = _column_for(rows.columns, name), _column_for(fields, name)
+        if column or field:
+            order.append(column or f"{SOURCE_ROW}.{field}")
+    return order + [SOURCE_ROW] * bool(fields)
+
+
+def latest_records(rows: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The latest row of the statement's result per key, its first column."""
+    key = next(c for c in rows.columns if c != SOURCE_ROW)
+    return dedup_last(rows, key, write_order(rows, spec)).drop(SOURCE_ROW)
+
+
+def staging_order(rows: DataFrame, spec: LoadSpec) -> DataFrame:
     """The extracted rows in keep-last order: earliest first, latest last.
 
     Staged files then list each key's rows so that the last line (by file,
     then line number) is the record keep-last would pick, and a later load
-    from these files agrees with a load from the source.  The whole row is
-    part of the order, so rows sharing one write time still spread over
-    many range partitions.
+    from these files agrees with a load from the source.  Rows are dealt to
+    files by write order and key; only a source without any write order is
+    dealt by whole rows, so that no key fills one file.
     """
-    from ..sources.cellfiles import partitions_for
+    order = write_order(rows, spec)
+    columns = [c for c in rows.columns if c != SOURCE_ROW]
+    ranges = list(dict.fromkeys([*order, columns[0]] if order else columns))
+    ascending = [F.col(c).asc_nulls_first() for c in dict.fromkeys([*ranges, *columns])]
+    return (rows.repartitionByRange(partitions_for(rows), *ascending[:len(ranges)])
+            .sortWithinPartitions(*ascending).select(*columns))
+
 
-    order = [c for c in (_column_for(raw, o) for o in spec.order_by) if c]
-    cols = order + [c for c in raw.columns if c not in order]
-    keys = [F.col(c).asc_nulls_first() for c in cols]
-    return raw.repartitionByRange(partitions_for(raw), *keys).sortWithinPartitions(*keys)
+def staged_lines(rows: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The extracted rows as delimited lines, in the order to stage them."""
+    return export_delimited(staging_order(rows, spec), spec.delimiter, null_token=spec.null_token)
 
 
 def records_to_cells(records: DataFrame, spec: LoadSpec, null_token: str | None,
@@ -201,11 +256,18 @@ def load_cells(spark: SparkSession, cells: DataFrame, table: CellTable, files_di
 def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTable,
              regions: list[Region], tables: dict[str, DataFrame] | None = None,
              jdbc_options: dict[str, str] | None = None, fs_root: str | None = None,
-             stage: bool = True, replace_loads: bool = True, validate: bool = False) -> LoadResult:
+             stage: bool = True, replace_loads: bool = True, validate: bool = False,
+             quarantine_path: str | None = None) -> LoadResult:
     """Load one table for one data date from its source into ``table``.
 
-    The window's rows, copies included, are staged as delimited lines under
-    the dated input directory.  The cells are made from the typed rows
+    The source is ``tables`` if given, else the database of ``jdbc_options``
+    if it can be reached, else the dumps staged for the date.  Staged dumps
+    are only read; with ``quarantine_path`` their bad lines go there, without
+    it a bad line stops the load.
+
+    The statement decides which rows there are.  They are extracted once;
+    all of them, copies included, are staged as delimited lines under the
+    dated input directory.  The cells are made from the typed rows
     directly (a value may hold the delimiter or a line break, which an
     unquoted dump cannot carry), reduced to the latest row per key, and
     loaded at version ``yyyyMMdd``.  Earlier loads of the same date are
@@ -214,36 +276,57 @@ def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTab
     inside their region) before anything is loaded; the check costs a read
     of the files, so it is off by default.
     """
-    load = resolve(spec, data_date)
     if not regions:
         raise ValueError(f"{spec.table}: the target table has no regions")
+    if tables is None and (jdbc_options is None or not is_reachable(spark, jdbc_options)):
+        if quarantine_path is None:
+            return run_load_from_staged(spark, spec, data_date, table, regions, fs_root, replace_loads)
+        return load_staged_quarantined(spark, spec, data_date, table, regions, quarantine_path, fs_root)
+    load = resolve(spec, data_date)
     staging = None
-    if stage:
-        raw = staging_order(extract(spark, load, tables, jdbc_options), spec)
-        lines = export_delimited(raw, spec.delimiter, null_token=spec.null_token)
-        staged_dir = under_root(load.staging_dir, fs_root)
-        tmp = fs.sibling(staged_dir, "incoming")
-        lines.select(F.col("line").alias("value")).write.option("lineSep", "\n").text(tmp)
-        staging = (tmp, staged_dir)
-    if tables is not None:
-        records = extract(spark, load, tables, latest_only=True)
-    else:
-        raw = extract(spark, load, tables, jdbc_options)
-        key = raw.columns[0]
-        order = [c for c in (_column_for(raw, o) for o in spec.order_by) if c]
-        records = dedup_last(raw, key, order)
-    cells = build_cells(records, spec, regions, null_token=spec.null_token)
-    files_dir = under_root(load.output_path, fs_root)
-    try:
-        batch = load_cells(spark, cells, table, files_dir, load.version,
-                           replace_loads=replace_loads, staging=staging,
-                           validate_regions=regions if validate else None)
-    except Exception:
-        if staging is not None:
-            fs.delete_own(spark, staging[0])
-        raise
+    with extracted(spark, load, tables, jdbc_options) as rows:
+        if stage:
+            staged_dir = under_root(load.staging_dir, fs_root)
+            staging = (fs.sibling(staged_dir, "incoming"), staged_dir)
+        try:
+            if staging:
+                (staged_lines(rows, spec).select(F.col("line").alias("value"))
+                 .write.option("lineSep", "\n").text(staging[0]))
+            cells = build_cells(latest_records(rows, spec), spec, regions, null_token=spec.null_token)
+            batch = load_cells(spark, cells, table, under_root(load.output_path, fs_root), load.version,
+                               replace_loads=replace_loads, staging=staging,
+                               validate_regions=regions if validate else None)
+        except Exception:
+            if staging:
+                fs.delete_own(spark, staging[0])
+            raise
     return LoadResult(spec.table, load.data_date, load.version, batch,
-                      staging[1] if staging else None)
+                      staging[1] if staging else None, "tables" if tables is not None else "database")
+
+
+def load_tables(spark: SparkSession, specs: dict[str, LoadSpec], data_date: str, store_root: str,
+                regions: dict[str, list[Region]], connections: dict[str, dict[str, str]],
+                fs_root: str | None = None, quarantine_root: str | None = None) -> list[dict]:
+    """Load every configured table for one data date, each from the source it has.
+
+    ``connections`` holds the JDBC options of the tables that have a
+    database.  Returns per table its name, the source used and the batch
+    loaded, or the reason why it could not be loaded: wrong settings, no
+    regions or nothing staged.  Any other error stops the run.
+    """
+    report = []
+    for name, spec in sorted(specs.items()):
+        aside = posixpath.join(quarantine_root, name, data_date) if quarantine_root else None
+        entry = {"table": name, "source": None, "batch": None, "reason": None}
+        try:
+            done = run_load(spark, spec, data_date, CellTable(spark, posixpath.join(store_root, name)),
+                            regions.get(name, []), jdbc_options=connections.get(name),
+                            fs_root=fs_root, quarantine_path=aside)
+            entry |= {"source": done.source, "batch": done.batch}
+        except (ValueError, FileNotFoundError) as problem:
+            entry["reason"] = str(problem)
+        report.append(entry)
+    return report
 
 
 def staged_records(spark: SparkSession, spec: LoadSpec, dated_dir: str,
@@ -286,7 +369,7 @@ def run_load_from_staged(spark: SparkSession, spec: LoadSpec, data_date: str, ta
     cells = build_cells(records, spec, regions, null_token=spec.null_token)
     files_dir = under_root(load.output_path, fs_root)
     batch = load_cells(spark, cells, table, files_dir, load.version, replace_loads=replace_loads)
-    return LoadResult(spec.table, load.data_date, load.version, batch, None)
+    return LoadResult(spec.table, load.data_date, load.version, batch, None, "staged")
 
 
 def extract_and_stage(spark: SparkSession, spec: LoadSpec, data_date: str,
@@ -301,11 +384,8 @@ def extract_and_stage(spark: SparkSession, spec: LoadSpec, data_date: str,
     from ..sources.staging import stage_snapshot
 
     load = resolve(spec, data_date)
-    raw = staging_order(extract(spark, load, tables, jdbc_options), spec)
-    lines = export_delimited(raw, spec.delimiter, null_token=spec.null_token)
-    return stage_snapshot(lines, under_root(load.staging_dir, fs_root))
-
-
+    with extracted(spark, load, tables, jdbc_options) as rows:
+        return stage_snapshot(staged_lines(rows, spec), under_root(load.staging_dir, fs_root))
 
 def classify_staged(lines: DataFrame, spec: LoadSpec) -> DataFrame:
     """Staged lines with the first reason they cannot be loaded (null if loadable).
@@ -361,4 +441,4 @@ def load_staged_quarantined(spark: SparkSession, spec: LoadSpec, data_date: str,
     cells = build_cells(records, spec, regions, null_token=spec.null_token)
     files_dir = under_root(load.output_path, fs_root)
     batch = load_cells(spark, cells, table, files_dir, load.version, replace_loads=True)
-    return LoadResult(spec.table, load.data_date, load.version, batch, None)
+    return LoadResult(spec.table, load.data_date, load.version, batch, None, "staged")

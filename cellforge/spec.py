@@ -34,13 +34,11 @@ class LoadSpec:
     days: int | None = None
     db_type: str = "mysql"
     statement: str = ""
-    time_col: str = "trn_time"
-    closed: str = "neither"
     null_token: str = "NULL"
     header: bool = False
-    # Keep-last order among rows of one key: greatest first, then the
-    # greatest whole row in table order.  Names missing from a source are
-    # skipped.
+    # Keep-last order among the statement's rows of one key: greatest first,
+    # then the greatest whole row in table order.  Names that neither the
+    # result nor its source has are skipped.
     order_by: tuple[str, ...] = ("time_stamp", "seq_no")
 
     @property
@@ -52,6 +50,12 @@ class LoadSpec:
         """The qualifiers that become cells (all columns but the key)."""
         return self.columns[1:]
 
+    @property
+    def window_column(self) -> str | None:
+        """The column that the statement compares with the window's begin."""
+        found = _WINDOW_COLUMN.search(self.statement)
+        return found.group(1) if found else None
+
     @staticmethod
     def from_row(row) -> "LoadSpec":
         d = row.asDict() if hasattr(row, "asDict") else dict(row)
@@ -73,6 +77,7 @@ def read_specs(specs: DataFrame) -> dict[str, LoadSpec]:
 
 
 # Placeholders of the extract statement, filled with the window bounds.
+_WINDOW_COLUMN = re.compile(r"(\w+)\s*>=?\s*'?date_begin\b", re.IGNORECASE)
 _PLACEHOLDER = re.compile(r"'(date_begin|date_end)'|\b(date_begin|date_end)\b")
 
 
