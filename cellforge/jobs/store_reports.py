@@ -333,7 +333,7 @@ def compact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _store_tables(spark, t, work_dir(spark, "compact_versions"))
     for table in tables.values():
         kept = st.newest_entries(table.entries(), 2, ["row_key", "family", "qualifier"])
-        table.rewrite(kept.withColumn("batch", F.lit(0)))
+        table.rewrite(kept)
     return _all_entries(tables).select(*ENTRY)
 
 

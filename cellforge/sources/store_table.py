@@ -37,8 +37,8 @@ TABLE_SCHEMA = ("row_key string, family string, qualifier string, cell_value str
 FILE_COLUMNS = ["row_key", "family", "qualifier", "cell_value", "version"]
 
 
-def _marker(version: int) -> str:
-    return f"_load_version_{int(version)}"
+def _marker(version: int | str) -> str:
+    return f"_load_version_{version}"
 
 
 class CellTable:
@@ -117,8 +117,9 @@ class CellTable:
             fs.delete_file_own(self.spark, lock)
 
     def _write_batch(self, entries: DataFrame, target: str, regions: list[Region] | None,
-                     dedupe: bool = False) -> str:
-        """Write entries as one batch directory (region by region, key-sorted).
+                     dedupe: bool = False, by_batch: bool = False) -> str:
+        """Write entries as one batch directory (region by region, key-sorted),
+        or with ``by_batch`` as a directory of all their batches.
 
         The entries are range-partitioned on (region, key, family, qualifier);
         that partitioning already groups exact copies, so removing them with
@@ -129,15 +130,16 @@ class CellTable:
         region = region_of(F.col("row_key"), regions) if regions else F.lit(0)
         if "region_id" in entries.columns:
             region = F.coalesce(F.col("region_id"), region)
-        rows = entries.select(*[F.col(c) for c in FILE_COLUMNS[:-1]],
+        parts = ["batch", "region_id"] if by_batch else ["region_id"]
+        rows = entries.select(*[F.col(c) for c in FILE_COLUMNS[:-1]], *parts[:-1],
                               F.col("version").cast("long").alias("version"),
                               F.coalesce(region, F.lit(0)).cast("int").alias("region_id"))
-        data = rows.repartitionByRange(partitions_for(rows), "region_id", "row_key", "family", "qualifier")
+        data = rows.repartitionByRange(partitions_for(rows), *parts, "row_key", "family", "qualifier")
         if dedupe:
             data = data.dropDuplicates()
-        data = data.sortWithinPartitions("region_id", "row_key", "family", "qualifier", "version")
+        data = data.sortWithinPartitions(*parts, "row_key", "family", "qualifier", "version")
         tmp = fs.sibling(target, "incoming")
-        data.write.partitionBy("region_id").parquet(tmp)
+        data.write.partitionBy(*parts).parquet(tmp)
         return tmp
 
     def create(self, entries: DataFrame, regions: list[Region] | None = None) -> "CellTable":
@@ -217,12 +219,20 @@ class CellTable:
         return True
 
     def rewrite(self, entries: DataFrame) -> "CellTable":
-        """Replace the whole table by ``entries`` as its base batch, written
-        next to the table first and then swapped in."""
+        """Replace the whole table by ``entries``, written next to the table
+        first and then swapped in.
+
+        Entries stay in the batch that they name, and batches keep their load
+        markers, so a later rerun of a date still replaces its earlier loads.
+        """
         with self._writer():
-            tmp_table = fs.sibling(self.path, "rewrite")
-            tmp = self._write_batch(entries, posixpath.join(tmp_table, "batch=0"), None)
-            fs.rename(self.spark, tmp, posixpath.join(tmp_table, "batch=0"))
+            tmp_table = self._write_batch(entries, self.path, None, by_batch=True)
+            for batch in self.batches():
+                kept = posixpath.join(tmp_table, f"batch={batch}")
+                markers = [n for n in fs.list_names(self.spark, self._batch_dir(batch)) if n.startswith(_marker(""))]
+                if fs.exists(self.spark, kept):
+                    for name in markers:
+                        fs.touch(self.spark, posixpath.join(kept, name))
             swap = fs.DirectorySwap(self.spark)
             try:
                 swap.replace(tmp_table, self.path)

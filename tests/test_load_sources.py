@@ -82,3 +82,17 @@ def test_the_source_is_the_one_that_can_be_reached(spark, scratch, monkeypatch):
     monkeypatch.setattr(plan, "is_reachable", lambda *_: True)
     monkeypatch.setattr(plan, "jdbc_extract", lambda *_, **__: spark.createDataFrame([("k", "database")], "id string, v string"))
     assert report("two") == (["database", None, None], [True, False, False], ["database"])
+
+
+def test_a_rerun_after_compaction_leaves_no_stale_cell(spark, scratch):
+    from cellforge.operators.store import newest_entries
+
+    spec = LoadSpec(table="t", family="f", columns=("ID", "V"), statement="select id, v from src", order_by=())
+    table = CellTable(spark, os.path.join(scratch, "store"))
+    stored = [("old", "f", "V", 20191101, "kept")]
+    table.create(spark.createDataFrame(stored, "row_key string, family string, qualifier string, version long, cell_value string"))
+    for rows in ([("a", "1"), ("stale", "1")], [("a", "2")]):
+        source = spark.createDataFrame(rows, "id string, v string")
+        plan.run_load(spark, spec, "20191101", table, REGIONS, tables={"src": source}, fs_root=scratch)
+        table.rewrite(newest_entries(table.entries(), 2, ["row_key", "family", "qualifier"]))
+    assert {r.row_key: r.cell_value for r in table.current().collect()} == {"old": "kept", "a": "2"}
