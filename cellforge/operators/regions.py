@@ -13,14 +13,11 @@ binary search that runs inside generated code with no join and no shuffle.
 from __future__ import annotations
 
 import dataclasses
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest region list placed inline in an expression.  Real tables have far
-# fewer regions; beyond this the list is not a region list but data.
-MAX_INLINE_REGIONS = 20_000
-
 
 @dataclasses.dataclass(frozen=True)
 class Region:
@@ -32,10 +29,7 @@ class Region:
 def table_regions(bounds: DataFrame, table: str) -> list[Region]:
     """The regions of one table in key order, checked to cover all keys."""
     rows = (bounds.where(F.col("table_name") == table)
-                  .select("region_id", "start_key", "end_key")
-                  .limit(MAX_INLINE_REGIONS + 1).collect())
-    if len(rows) > MAX_INLINE_REGIONS:
-        raise ValueError(f"{table}: more than {MAX_INLINE_REGIONS} regions")
+                  .select("region_id", "start_key", "end_key").collect())
     regions = [Region(int(r.region_id), r.start_key or "", r.end_key or "") for r in rows]
     return order_regions(regions, table)
 
@@ -53,19 +47,20 @@ def order_regions(regions: list[Region], table: str = "table") -> list[Region]:
 
 
 def region_of(key: Column, regions: list[Region]) -> Column:
-    """Region id of ``key``: binary search over the region starts."""
+    """Region id of ``key``: the last region that starts at or before it.
+
+    The starts are laid out in blocks, as many as each block is long, so a
+    key is compared with one start per block and then with those of one block.
+    """
     if not regions:
         return F.lit(None).cast("int")
-    starts = [r.start_key for r in regions]
-    ids = [r.region_id for r in regions]
-
-    def tree(lo: int, hi: int) -> Column:
-        if hi - lo == 1:
-            return F.lit(ids[lo])
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(starts[mid]), tree(lo, mid)).otherwise(tree(mid, hi))
-
-    return F.when(key.isNull(), F.lit(None)).otherwise(tree(0, len(regions))).cast("int")
+    width = math.isqrt(len(regions) - 1) + 1
+    blocks = [regions[at:at + width] for at in range(0, len(regions), width)]
+    last = lambda starts: F.size(F.filter(starts, lambda start: start <= key)) - 1
+    block = last(F.lit([b[0].start_key for b in blocks]))
+    starts = F.get(F.array(*[F.lit([r.start_key for r in b]) for b in blocks]), block)
+    ids = F.get(F.array(*[F.lit([r.region_id for r in b]) for b in blocks]), block)
+    return F.when(key.isNotNull(), F.get(ids, last(starts))).cast("int")
 
 
 def assign_regions(df: DataFrame, regions: list[Region], key: str = "row_key",

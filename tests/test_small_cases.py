@@ -285,6 +285,16 @@ def test_quarantine_sets_bad_lines_aside_and_loads_the_rest(spark, scratch):
     assert cells == [("1", "AMT", "6"), ("1", "NAME", "ann")]
 
 
+def test_thousands_of_regions_get_a_partition_each(spark):
+    bounds = ["", *(f"{n:05d}" for n in range(1, 5000)), ""]
+    regions = order_regions([Region(n, *bounds[n:n + 2]) for n in range(5000)])
+    keys = spark.createDataFrame([("",), ("00000z",), ("00001",), ("02500x",), ("04999",), ("é",), (None,)], "row_key string")
+    placed = assign_regions(keys, regions, one_partition_per_region=True)
+    assert placed.rdd.getNumPartitions() == 5000
+    assert {r.row_key: r.region_id for r in assign_regions(keys, regions).collect()} == {
+        "": 0, "00000z": 0, "00001": 1, "02500x": 2500, "04999": 4999, "é": 4999, None: None}
+
+
 def test_staged_rows_follow_keep_last_order(spark, scratch):
     from cellforge.sources.staging import read_numbered_lines
 
