@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -12,48 +13,51 @@ from pyspark.sql import functions as F
 
 # Documents packed together by one task.
 GROUP_DOCS = 4000
-# Words whose ids a Python worker remembers, at most.
-KNOWN_WORDS = 1_000_000
+# Where byte-level BPE cuts a text before it merges bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 # A token's attention to others, relative to its own cost, at full length.
 ATTENTION = 1.0
 
 PIECES = ("doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary")
 
 
-class WordEncoder:
-    """Token ids of text, remembering those of every word in ``known``.
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> Callable[[str], bytes]:
+    """A function from a text to its token ids, as little-endian 32-bit numbers.
 
-    The tokenizer always ends a token before a space that has a letter or sign
-    after it, between a letter and a full stop or comma, and around a single
-    line break.  What lies between such places can be encoded on its own.
+    ``definition`` is the JSON of a byte-level BPE tokenizer in the form of
+    the `tokenizers` library.  Its vocabulary runs in `tiktoken`, which gives
+    the same ids for a third of the time.  Only white space of about a million
+    characters is more than that library's patterns can take; `tokenizers`
+    encodes such a text itself.
     """
-
-    words = re.compile(r" (?=\S)").split
-    parts = re.compile(r"(?<=[^\W\d_])(?=[.,])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)").split
-
-    def __init__(self, definition: str, known: dict[str, bytes]):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.known = Tokenizer.from_str(definition), known
-
-    def _part(self, part: str) -> bytes:
-        ids = self.known.get(part)
-        if ids is None:
-            ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-            self.known[part] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        ids = self.known[word] = b"".join(map(self._part, self.parts(word)))
-        return ids
-
-    def __call__(self, text: str) -> bytes:
-        known = self.known
-        first, *rest = self.words(text)
-        words = [first, *[" " + word for word in rest]]
-        return b"".join([known.get(word) or self._word(word) for word in words])
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    parts = json.loads(definition)
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if (splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True)
+            or parts["normalizer"] or any(a >= b for a, b in zip(merged, merged[1:]))):
+        raise ValueError("the tokenizer must be a plain byte-level BPE whose ids follow its merges")
+    # Bytes without a visible character of their own are written as U+0100 onwards.
+    shown = [b for b in range(256) if 33 <= b < 127 or 161 <= b < 173 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    special = {token["content"]: token["id"] for token in parts["added_tokens"]}
+    fast = tiktoken.Encoding("text", pat_str=SPLIT, special_tokens=special, mergeable_ranks={
+        bytes(map(byte_of.get, token)): number for token, number in vocabulary.items() if token not in special})
+    complete = Tokenizer.from_str(definition)
+
+    def encode(text: str) -> bytes:
+        try:
+            ids = fast.encode(text, allowed_special="all")
+        except ValueError:
+            ids = complete.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int) -> DataFrame:
@@ -64,12 +68,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int) -> Da
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    # A broadcast value lives as long as the Python worker, so the words that
-    # one task has met are known to the next.
-    known = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = WordEncoder(definition, known.value), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(definition), np.array([end_id], "<u4").tobytes()
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
