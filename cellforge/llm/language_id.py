@@ -80,7 +80,12 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
     """
     usable = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = saved(usable.select("doc_id", "lang").withColumn("turn", F.row_number().over(drawn))
+    # Over twice the wanted share of the hashes holds enough documents, and
+    # spares a common language's task all others.
+    sizes = saved(usable.groupBy("lang").agg(F.count("*").alias("size")))
+    likely = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= (2 * sample_docs + 50) / F.col("size")
+    sample = saved(usable.select("doc_id", "lang").join(broadcast_if_small(sizes), "lang").where(likely)
+                   .withColumn("turn", F.row_number().over(drawn))
                    .where(F.col("turn") <= sample_docs).select("doc_id", "lang").distinct())
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -49,11 +49,12 @@ def _settle(arcs: DataFrame, shards: int, total: int) -> DataFrame:
     room = F.floor(F.lit(total) / shards) + (F.col("shard") < total % shards).cast("long")
     waiting, settled = arcs.withColumn("from", F.lit(0).cast("long")), None
     for turn in range(shards):
-        offered = waiting.withColumn("shard", F.get("route", F.lit(turn)))
+        # A few hundred rows at any size of the data: one task spares the shuffles.
+        offered = waiting.coalesce(1).withColumn("shard", F.get("route", F.lit(turn)))
         if settled is None:
             offered = offered.withColumn("used", F.lit(0).cast("long"))
         else:
-            used = settled.groupBy("shard").agg(F.sum(F.col("to") - F.col("from")).alias("used"))
+            used = settled.coalesce(1).groupBy("shard").agg(F.sum(F.col("to") - F.col("from")).alias("used"))
             offered = offered.join(F.broadcast(used), "shard", "left").na.fill(0, ["used"])
         ahead = F.sum("keys").over(Window.partitionBy("shard").orderBy("node")) - F.col("keys")
         offered = saved(offered.withColumn("first_slot", F.col("used") + ahead)
