@@ -26,10 +26,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file (a marker)."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears under its name only when complete."""
+    part = sibling(path, "incoming")
+    fs, p = _jvm_path(spark, part)
+    out = fs.create(p, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    rename(spark, part, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _jvm_path(spark, path)
-    fs.create(p, True).close()
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def create_new(spark: SparkSession, path: str) -> bool:

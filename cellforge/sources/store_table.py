@@ -1,7 +1,7 @@
 """The versioned target table on disk.
 
 A table is a directory of Parquet cell files laid out as
-``batch=<b>/region_id=<r>/part-*.parquet`` holding
+``files=<f>/batch=<b>/region_id=<r>/part-*.parquet`` holding
 ``row_key, family, qualifier, cell_value, version``:
 
 * ``version`` is the cell version, by default the load's data date; it is a
@@ -10,20 +10,23 @@ A table is a directory of Parquet cell files laid out as
 * ``batch`` orders loads: 0 holds entries brought in from elsewhere (an
   existing store or a compaction), every load adds the next number, and at an
   equal version the higher batch is the later write;
-* ``region_id`` is the target region the files were cut for.
-
-A bulk load moves a finished cell-file directory into place with one rename,
-so its cost is its own size, not the table's.  A load's batch holds one
-version, so removing a version's loads is a rename too.  Rewrites (of the
-base batch or of the whole table) are written next to their target and
-swapped in.  Renames are atomic where the file system's are; replacing a
-directory takes two, so a table has one writer at a time.
+* ``region_id`` is the target region the files were cut for;
+* ``files`` keeps what one change wrote apart from everything older.
+
+Small numbered lists, ``_live-<n>``, name the batches that make up the table;
+the highest number counts.  A change writes or moves its files into a new
+directory first and then adds the next list, which appears in one rename.  A
+reader therefore sees the table before or after a change, never between, and
+files that it has begun to read stay where they are.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
+import uuid
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +40,14 @@ TABLE_SCHEMA = ("row_key string, family string, qualifier string, cell_value str
 FILE_COLUMNS = ["row_key", "family", "qualifier", "cell_value", "version"]
 
 
-def _marker(version: int | str) -> str:
-    return f"_load_version_{version}"
+LIVE = "_live-"
+
+
+class Batch(NamedTuple):
+    """A live batch: its directory below the table and, for a load, its version."""
+
+    files: str
+    version: int | None = None
 
 
 class CellTable:
@@ -49,12 +58,25 @@ class CellTable:
         self.path = path.rstrip("/")
 
     # reading -------------------------------------------------------------
+    def _lists(self) -> list[str]:
+        return sorted(n for n in fs.list_names(self.spark, self.path) if n.startswith(LIVE))
+
+    def live(self) -> dict[int, Batch]:
+        """The batches that make up the table now."""
+        lists = self._lists()
+        if not lists:
+            return {}
+        found = json.loads(fs.read_text(self.spark, posixpath.join(self.path, lists[-1])))
+        return {int(number): Batch(*batch) for number, batch in found.items()}
+
     def entries(self) -> DataFrame:
         """Every stored entry (one row per cell version and load)."""
-        if not fs.has_files(self.spark, self.path):
+        dirs = [posixpath.join(self.path, b.files) for b in self.live().values()]
+        dirs = [d for d in dirs if fs.has_files(self.spark, d)]
+        if not dirs:
             return self.spark.createDataFrame([], TABLE_SCHEMA)
-        return (self.spark.read.schema(TABLE_SCHEMA)
-                .option("basePath", self.path).parquet(self.path))
+        return (self.spark.read.schema(TABLE_SCHEMA).option("basePath", self.path).parquet(*dirs)
+                .drop("files"))
 
     def current(self) -> DataFrame:
         """The newest value of every cell."""
@@ -81,22 +103,9 @@ class CellTable:
         cur = current_cells(entries, ["row_key", "family", "qualifier"])
         return cur.select("row_key", "family", "qualifier", "version", "cell_value")
 
-    def batches(self) -> list[int]:
-        return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, self.path)
-                      if d.startswith("batch="))
-
-    def _batch_dir(self, batch: int) -> str:
-        return posixpath.join(self.path, f"batch={int(batch)}")
-
     def load_batches(self, version: int) -> list[int]:
-        """Batches written by loads (not the base) at ``version``.
-
-        Every load leaves a marker naming its version in its batch directory
-        (a hidden file, which readers skip), so finding a date's earlier loads
-        lists directories instead of reading the table.
-        """
-        return [b for b in self.batches() if b > 0 and
-                fs.exists(self.spark, posixpath.join(self._batch_dir(b), _marker(version)))]
+        """Batches written by loads (not the base) at ``version``."""
+        return sorted(n for n, b in self.live().items() if n > 0 and b.version == int(version))
 
     # writing -------------------------------------------------------------
     @contextmanager
@@ -104,7 +113,7 @@ class CellTable:
         """Hold the table's single-writer lock for one change.
 
         The lock is a hidden file created atomically; a second writer fails
-        at once instead of interleaving renames.  A lock left by a crashed
+        at once instead of undoing the first one's change.  A lock left by a crashed
         writer names the table and must be removed by hand.
         """
         fs.mkdirs(self.spark, self.path)
@@ -116,10 +125,17 @@ class CellTable:
         finally:
             fs.delete_file_own(self.spark, lock)
 
-    def _write_batch(self, entries: DataFrame, target: str, regions: list[Region] | None,
-                     dedupe: bool = False, by_batch: bool = False) -> str:
-        """Write entries as one batch directory (region by region, key-sorted),
-        or with ``by_batch`` as a directory of all their batches.
+    def _publish(self, batches: dict[int, Batch]) -> None:
+        """Make ``batches`` the table, in one step."""
+        lists = self._lists()
+        number = int(lists[-1][len(LIVE):]) + 1 if lists else 1
+        fs.write_text(self.spark, posixpath.join(self.path, f"{LIVE}{number:010d}"), json.dumps(batches))
+
+    def _write(self, entries: DataFrame, regions: list[Region] | None = None,
+               dedupe: bool = False) -> dict[int, Batch]:
+        """Write entries into a new directory, region by region and key-sorted.
+
+        Entries without a batch go to the base.  Returns the batches written.
 
         The entries are range-partitioned on (region, key, family, qualifier);
         that partitioning already groups exact copies, so removing them with
@@ -130,35 +146,33 @@ class CellTable:
         region = region_of(F.col("row_key"), regions) if regions else F.lit(0)
         if "region_id" in entries.columns:
             region = F.coalesce(F.col("region_id"), region)
-        parts = ["batch", "region_id"] if by_batch else ["region_id"]
-        rows = entries.select(*[F.col(c) for c in FILE_COLUMNS[:-1]], *parts[:-1],
+        batch = F.col("batch") if "batch" in entries.columns else F.lit(0)
+        parts = ["batch", "region_id"]
+        rows = entries.select(*[F.col(c) for c in FILE_COLUMNS[:-1]], batch.cast("long").alias("batch"),
                               F.col("version").cast("long").alias("version"),
                               F.coalesce(region, F.lit(0)).cast("int").alias("region_id"))
         data = rows.repartitionByRange(partitions_for(rows), *parts, "row_key", "family", "qualifier")
         if dedupe:
             data = data.dropDuplicates()
         data = data.sortWithinPartitions(*parts, "row_key", "family", "qualifier", "version")
-        tmp = fs.sibling(target, "incoming")
-        data.write.partitionBy(*parts).parquet(tmp)
-        return tmp
+        files = self._new_files()
+        data.write.partitionBy(*parts).parquet(posixpath.join(self.path, files))
+        return {int(name.split("=", 1)[1]): Batch(f"{files}/{name}")
+                for name in fs.list_dirs(self.spark, posixpath.join(self.path, files)) if name.startswith("batch=")}
+
+    @staticmethod
+    def _new_files() -> str:
+        return f"files=f{uuid.uuid4().hex[:12]}"
 
     def create(self, entries: DataFrame, regions: list[Region] | None = None) -> "CellTable":
         """Start the table from existing entries (row_key, family, qualifier,
         version, cell_value), kept as the base batch 0.  Exact copies are
         written once.
         """
-        if fs.has_files(self.spark, self.path):
+        if self.live():
             raise FileExistsError(f"table {self.path} already holds data")
         with self._writer():
-            tmp = self._write_batch(entries.select(*FILE_COLUMNS), self._batch_dir(0), regions,
-                                    dedupe=True)
-            swap = fs.DirectorySwap(self.spark)
-            try:
-                swap.replace(tmp, self._batch_dir(0))
-            except Exception:
-                swap.rollback()
-                raise
-            swap.commit()
+            self._publish(self._write(entries.select(*FILE_COLUMNS), regions, dedupe=True))
         return self
 
     def bulk_load(self, files_dir: str, version: int, replace_loads: bool = False) -> int:
@@ -172,74 +186,48 @@ class CellTable:
         failure the table is left as it was.  Returns the batch number.
         """
         with self._writer():
+            live = self.live()
+            batch = max(live, default=0) + 1
             earlier = self.load_batches(version) if replace_loads else []
-            batch = (max(self.batches()) if self.batches() else 0) + 1
-            swap = fs.DirectorySwap(self.spark)
-            try:
-                for b in earlier:
-                    swap.remove(self._batch_dir(b))
-                fs.touch(self.spark, posixpath.join(files_dir, _marker(version)))
-                swap.replace(files_dir, self._batch_dir(batch))
-            except Exception:
-                swap.rollback()
-                raise
-            swap.commit()
+            files = f"{self._new_files()}/batch={batch}"
+            fs.rename(self.spark, files_dir, posixpath.join(self.path, files))
+            self._publish({n: b for n, b in live.items() if n not in earlier} | {batch: Batch(files, int(version))})
         return batch
 
     def drop_version(self, version: int) -> bool:
         """Remove every entry written at ``version``.
 
         Loads at that version go with their batch; the base batch, if it holds
-        such entries, is rewritten without them first and swapped in with the
-        same step.  Dropping a version that was never loaded changes nothing.
+        such entries, is rewritten without them, and both take effect in one
+        step.  Dropping a version that was never loaded changes nothing.
         """
         with self._writer():
             return self._drop_version(version)
 
     def _drop_version(self, version: int) -> bool:
-        loads = self.load_batches(version)
-        base = self.entries().where((F.col("batch") == 0) & (F.col("version") == F.lit(version)))
-        base_hit = fs.exists(self.spark, self._batch_dir(0)) and base.limit(1).count() > 0
+        live, loads = self.live(), self.load_batches(version)
+        base = self.entries().where(F.col("batch") == 0)
+        base_hit = 0 in live and not base.where(F.col("version") == F.lit(version)).isEmpty()
         if not loads and not base_hit:
             return False
-        tmp = None
+        left = {n: b for n, b in live.items() if n not in loads}
         if base_hit:
-            kept = self.entries().where((F.col("batch") == 0) & (F.col("version") != F.lit(version)))
-            tmp = self._write_batch(kept, self._batch_dir(0), None)
-        swap = fs.DirectorySwap(self.spark)
-        try:
-            if tmp is not None:
-                swap.replace(tmp, self._batch_dir(0))
-            for b in loads:
-                swap.remove(self._batch_dir(b))
-        except Exception:
-            swap.rollback()
-            raise
-        swap.commit()
+            del left[0]
+            left |= self._write(base.where(F.col("version") != F.lit(version)))
+        self._publish(left)
         return True
 
     def rewrite(self, entries: DataFrame) -> "CellTable":
-        """Replace the whole table by ``entries``, written next to the table
-        first and then swapped in.
+        """Replace the whole table by ``entries``.
 
-        Entries stay in the batch that they name, and batches keep their load
-        markers, so a later rerun of a date still replaces its earlier loads.
+        Entries stay in the batch that they name, and batches remember the
+        version they were loaded at, so a later rerun of a date still replaces
+        its earlier loads.
         """
         with self._writer():
-            tmp_table = self._write_batch(entries, self.path, None, by_batch=True)
-            for batch in self.batches():
-                kept = posixpath.join(tmp_table, f"batch={batch}")
-                markers = [n for n in fs.list_names(self.spark, self._batch_dir(batch)) if n.startswith(_marker(""))]
-                if fs.exists(self.spark, kept):
-                    for name in markers:
-                        fs.touch(self.spark, posixpath.join(kept, name))
-            swap = fs.DirectorySwap(self.spark)
-            try:
-                swap.replace(tmp_table, self.path)
-            except Exception:
-                swap.rollback()
-                raise
-            swap.commit()
+            live = self.live()
+            self._publish({n: Batch(b.files, live[n].version if n in live else None)
+                           for n, b in self._write(entries).items()})
         return self
 
 
