@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .jobs import (log_reports, loads, regions, settings, source_reports, staging_reports,
-                   store_reports, streams)
+from .jobs import (log_reports, loads, raw_dumps, regions, settings, source_reports, staging_reports,
+                   store_changes, store_reports, streams)
 from .session import build_session
 
-_MODULES = (loads, store_reports, source_reports, staging_reports, log_reports, settings,
+_MODULES = (loads, store_reports, store_changes, raw_dumps, source_reports, staging_reports, log_reports, settings,
             regions, streams)
 
 

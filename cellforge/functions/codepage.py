@@ -32,6 +32,26 @@ def _conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def with_text(files, charset: str = "GB2312", content: str = "content"):
+    """``files`` with the ``encoding`` of their bytes and the ``text`` these hold.
+
+    Bytes that are well-formed UTF-8 throughout are UTF-8; others are in
+    ``charset`` if that code page assigns every code.  The rest is
+    ``unknown`` and has no text.  A leading byte order mark is not text.
+    """
+    raw = F.col(content)
+    plain = raw.cast("string")
+    with _conf(files.sparkSession, _CHARSETS, "true"), _conf(files.sparkSession, _ACTION, "true"):
+        paged = F.decode(raw, charset)
+        encoding = (F.when(F.is_valid_utf8(plain), "UTF-8")
+                    .when(F.encode(paged, charset) == raw, charset).otherwise("unknown"))
+        text = (F.when(F.col("encoding") == "UTF-8", F.regexp_replace(plain, "^\\uFEFF", ""))
+                .when(F.col("encoding") == charset, paged))
+        out = files.withColumn("encoding", encoding).withColumn("text", text)
+        out.schema  # analyse now, while the replacing action is in force
+    return out
+
+
 def encodable_flags(spark: SparkSession, df, columns: list[str], charset: str):
     """``df`` with one boolean ``<column>`` per text column: can it be encoded.
 

@@ -11,7 +11,7 @@ Keys, families and qualifiers compare exactly (case and spaces matter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = ["row_key", "family", "qualifier"]
@@ -115,3 +115,56 @@ def changed_cells(load: DataFrame, current: DataFrame) -> DataFrame:
     cell = cell_columns(load)
     return load.join(current.select(*cell, "cell_value"), on=cell + ["cell_value"],
                      how="left_anti")
+
+
+# Versions from here on are epoch milliseconds.
+WALL_CLOCK = 10 ** 12
+DAY_MS = 86_400_000
+
+
+def version_time(version: Column) -> Column:
+    """The epoch milliseconds a version stands for, null if it has no time.
+
+    A data date is its midnight in UTC.
+    """
+    day = F.unix_date(F.try_to_date(version.cast("string"), "yyyyMMdd")).cast("long")
+    return (F.when(version >= WALL_CLOCK, version)
+             .when(version.between(10_000_000, 99_999_999), day * DAY_MS))
+
+
+def cells_at_time(entries: DataFrame, epoch_ms: int, cell: list[str] | None = None) -> DataFrame:
+    """Per cell the entry with the latest time not after ``epoch_ms``.
+
+    Data dates and wall-clock versions are compared by the time they stand
+    for; of two with the same time, the greater version is read.
+    """
+    timed = entries.withColumn("_time", version_time(F.col("version"))).where(F.col("_time") <= epoch_ms)
+    w = Window.partitionBy(*(cell or cell_columns(entries))).orderBy(F.desc("_time"), *_newest_first(entries))
+    return timed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_time")
+
+
+def restamp_wall_clock(entries: DataFrame, cell: list[str] | None = None) -> DataFrame:
+    """Entries with wall-clock versions turned into the data date of their day in UTC.
+
+    Where several entries of a cell then share a version, the one whose
+    version was greatest stays.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("version") / DAY_MS).cast("int"))
+    dated = (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("long")
+    stamped = entries.withColumn("_dated", F.when(F.col("version") >= WALL_CLOCK, dated).otherwise(F.col("version")))
+    w = Window.partitionBy(*(cell or cell_columns(entries)), "_dated").orderBy(*_newest_first(entries))
+    return (stamped.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+            .withColumn("version", F.col("_dated")).drop("_rank", "_dated"))
+
+
+def mirror_cells(entries: DataFrame, cells: DataFrame, version: int) -> DataFrame:
+    """A table's entries once it holds exactly ``cells``.
+
+    A cell whose current value is already right keeps its entries.  Any other
+    is replaced by one entry at ``version``, and cells that are not among
+    ``cells`` go with all their versions.
+    """
+    same = current_cells(entries, CELL).select(*CELL, "cell_value").join(cells, [*CELL, "cell_value"], "left_semi")
+    kept = entries.join(same.select(*CELL), CELL, "left_semi")
+    new = cells.join(same, CELL, "left_anti").withColumn("version", F.lit(version).cast("long"))
+    return kept.unionByName(new, allowMissingColumns=True)

@@ -146,7 +146,7 @@ class CellTable:
         region = region_of(F.col("row_key"), regions) if regions else F.lit(0)
         if "region_id" in entries.columns:
             region = F.coalesce(F.col("region_id"), region)
-        batch = F.col("batch") if "batch" in entries.columns else F.lit(0)
+        batch = F.coalesce(F.col("batch"), F.lit(0)) if "batch" in entries.columns else F.lit(0)
         parts = ["batch", "region_id"]
         rows = entries.select(*[F.col(c) for c in FILE_COLUMNS[:-1]], batch.cast("long").alias("batch"),
                               F.col("version").cast("long").alias("version"),
