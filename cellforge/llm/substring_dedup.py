@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ ANCHOR_WORDS = 8
 STRETCH_WINDOWS = 400
 # Stretches indexed together by one task.
 SHARD_STRETCHES = 8000
+# Stretches with one anchor from which on its windows are looked at one by one.
+COMMON_STRETCHES = 1000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -30,48 +33,108 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first word, last word, anchor) of stretches that cover every window.
+def _chained(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive values, in their order."""
+    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        both = (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xC2B2AE3D27D4EB4F)
+        return both ^ (both >> np.uint64(29))
+
+    size, span, done, out = len(values) - width + 1, 1, 0, np.zeros(len(values) - width + 1, np.uint64)
+    while True:
+        if width & span:
+            out, done = joined(out, values[done:done + size]), done + span
+        if done == width:
+            return out
+        values, span = joined(values[:-span], values[span:]), 2 * span
+
+
+class Windows(NamedTuple):
+    """The windows of several texts: text, first word, anchor and hash of each."""
+
+    text: np.ndarray
+    place: np.ndarray
+    anchor: np.ndarray
+    hash: np.ndarray
+
+    def where(self, kept: np.ndarray) -> Windows:
+        return Windows(*(column[kept] for column in self))
+
+
+def find_windows(words: Words, window: int) -> Windows:
+    """Every ``window`` consecutive words of a text.
 
     A window's anchor is the lowest hash of ``ANCHOR_WORDS`` consecutive words
     in it.  It depends on the window's words alone, so equal windows share it.
-    A stretch holds consecutive windows with one anchor.
     """
     if len(words.starts) < window:
         none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return Windows(none, none, none, none)
     hashes = xxh64_slices(words.data, words.starts, words.ends, 0)
     grams = np.zeros(len(hashes) - ANCHOR_WORDS + 1, np.uint64)
     for k in range(ANCHOR_WORDS):
         grams = (grams ^ hashes[k:k + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(29)
     anchor = _sliding_min(grams, window - ANCHOR_WORDS + 1).view(np.int64)
-    text = np.repeat(np.arange(len(words.count)), words.count)
-    inside = text[:len(anchor)] == text[window - 1:]
-    place = np.flatnonzero(inside)
-    anchor, text = anchor[place], text[place]
+    text = np.repeat(np.arange(len(words.count)), words.count)[:len(anchor)]
+    last = np.repeat(np.arange(len(words.count)), words.count)[window - 1:]
+    return Windows(text, np.arange(len(anchor)), anchor, _chained(hashes, window).view(np.int64)).where(text == last)
+
+
+def stretches(windows: Windows, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, last word, anchor) of stretches that cover all ``windows``.
+
+    A stretch holds consecutive windows with one anchor.
+    """
+    text, place, anchor, _ = windows
     begins = np.ones(len(place), bool)
     begins[1:] = (np.diff(place) != 1) | (np.diff(anchor) != 0) | (np.diff(text) != 0)
     run = np.arange(len(place)) - np.maximum.accumulate(np.where(begins, np.arange(len(place)), 0))
     start = np.flatnonzero(run % STRETCH_WINDOWS == 0)
-    stop = np.append(start[1:], len(place)) - 1
+    stop = np.append(start[1:], len(place))[:len(start)] - 1
     return text[start], place[start], place[stop] + window - 1, anchor[start]
 
 
-def _stretches_of(docs: DataFrame, window: int, shared: np.ndarray | None) -> DataFrame:
-    """(doc_id, text_key, first, anchor, words) of the stretches with a shared anchor.
+def _bits(hashes: DataFrame, name: str) -> np.ndarray:
+    """The bit map of the long column ``name``, in one piece."""
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for bucket, piece in hash_map(hashes, name).collect():
+        bits[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(piece, np.uint8)
+    return bits
+
 
-    Without ``shared``, a bit map of anchors, all are returned, without words.
+def _is_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes % MAP_BITS
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+class Shared(NamedTuple):
+    """Bit maps that tell which windows are indexed, and where."""
+
+    anchors: np.ndarray                  # anchors in more than one document
+    common: np.ndarray | None = None     # those with very many stretches
+    windows: np.ndarray | None = None    # of these, the windows in more than one document
+    varied: np.ndarray | None = None     # and the anchors with very many such windows
+
+    def choose(self, found: Windows) -> Windows:
+        found = found.where(_is_in(self.anchors, found.anchor))
+        if self.common is None:
+            return found
+        found = found.where(~_is_in(self.common, found.anchor) | _is_in(self.windows, found.hash))
+        alone = _is_in(self.common, found.anchor) & _is_in(self.varied, found.anchor)
+        return found._replace(anchor=np.where(alone, found.hash, found.anchor))
+
+
+def _stretches_of(docs: DataFrame, window: int, shared: Shared | None) -> DataFrame:
+    """(doc_id, text_key, first, anchor, words) of the stretches of shared windows.
+
+    Without ``shared`` those of all windows are returned, without words.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for begin, step in in_steps([t.encode() if t else b"" for t in frame["text"]]):
                 words = find_words(step)
-                text, first, last, anchor = stretches(words, window)
-                if shared is not None:
-                    slot = anchor % MAP_BITS
-                    kept = (shared[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-                    text, first, last, anchor = text[kept], first[kept], last[kept], anchor[kept]
+                found = find_windows(words, window)
+                text, first, last, anchor = stretches(found if shared is None else shared.choose(found), window)
                 slices = zip(words.starts[first].tolist(), words.ends[last].tolist())
                 yield pd.DataFrame({
                     "doc_id": frame["doc_id"].astype("Int64").to_numpy()[begin + text],
@@ -83,6 +146,21 @@ def _stretches_of(docs: DataFrame, window: int, shared: np.ndarray | None) -> Da
             .mapInPandas(cut, "doc_id long, text_key long, first int, anchor long, words string"))
 
 
+def _repeated_windows(docs: DataFrame, window: int, common: np.ndarray) -> DataFrame:
+    """(anchor, hash) of the windows with a common anchor that more than one document has."""
+    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for begin, step in in_steps([t.encode() if t else b"" for t in frame["text"]]):
+                found = find_windows(find_words(step), window)
+                found = found.where(_is_in(common, found.anchor))
+                yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64").to_numpy()[begin + found.text],
+                                    "anchor": found.anchor, "hash": found.hash})
+
+    return (docs.select("doc_id", "text").mapInPandas(pick, "doc_id long, anchor long, hash long")
+            .groupBy("anchor", "hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+            .where("low < high").select("anchor", "hash"))
+
+
 def _search(window: int):
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         """Where each window of the shard's stretches occurs first."""
@@ -117,6 +195,13 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Every window is sent to the shard of its anchor, where all its copies
     meet, so each shard is searched only for its own text.  Anchors that occur
     in one document alone are left out first, by a bit map of at most 8 MiB.
+
+    Around a passage that very many documents share, each of them has its own
+    stretch with the passage's anchor.  Of such common anchors only windows
+    that more than one document has are kept, so what is left of the passage
+    is the same everywhere.  Where even these windows are very many, as in a
+    form filled in differently, each goes to a shard by its own hash.
+
     A shard indexes each distinct stretch once, with the smallest doc_id that
     has it, and streams the stretches through the index.
     """
@@ -124,10 +209,15 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
                .where("low < high"))
     anchors = saved(anchors)
-    shared = np.zeros(MAP_BITS // 8, np.uint8)
-    for bucket, bits in hash_map(anchors, "anchor").collect():
-        shared[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(bits, np.uint8)
-    shards = 1 + (anchors.agg(F.sum("n")).first()[0] or 0) // SHARD_STRETCHES
+    shared, indexed = Shared(_bits(anchors, "anchor")), anchors.agg(F.sum("n")).first()[0] or 0
+    common = anchors.where(F.col("n") > COMMON_STRETCHES)
+    if not common.isEmpty():
+        common = _bits(common, "anchor")
+        windows = saved(_repeated_windows(docs, window, common))
+        varied = saved(windows.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > COMMON_STRETCHES))
+        shared = Shared(shared.anchors, common, _bits(windows, "hash"), _bits(varied, "anchor"))
+        indexed += varied.agg(F.sum("n")).first()[0] or 0
+    shards = 1 + indexed // SHARD_STRETCHES
     found = _stretches_of(docs, window, shared).withColumn("piece", F.xxhash64("words"))
     distinct = (found.groupBy("anchor", "piece", "words").agg(F.min("doc_id").alias("low_id"))
                 .na.fill(np.iinfo(np.int64).max, ["low_id"])

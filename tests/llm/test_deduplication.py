@@ -4,6 +4,7 @@ import re
 
 import xxhash
 
+from cellforge.llm import substring_dedup
 from cellforge.llm.components import component_roots
 from cellforge.llm.exact_dedup import exact_duplicates
 from cellforge.llm.near_dedup import fingerprint_links, near_duplicates
@@ -86,6 +87,47 @@ def test_repeated_passages_against_brute_force(spark):
     assert got[None].n_removed == 0
 
 
+def without_repeats(texts, size=50):
+    """What stays of (doc_id, words) without the passages of documents with a smaller doc_id."""
+    first, kept = {}, {}
+    for k, words in texts:
+        for at in range(len(words) - size + 1):
+            first.setdefault(tuple(words[at:at + size]), k)
+    for k, words in texts:
+        gone = {j for at in range(len(words) - size + 1) if first[tuple(words[at:at + size])] < k for j in range(at, at + size)}
+        kept[k] = " ".join(w for j, w in enumerate(words) if j not in gone)
+    return kept
+
+
+def test_a_passage_of_most_documents_is_indexed_once(spark, monkeypatch):
+    search = substring_dedup._search
+
+    def counted(window):
+        inner = search(window)
+
+        def run(frame):
+            if len(frame) > 200:
+                raise ValueError(f"{len(frame)} stretches in one task")
+            return inner(frame)
+        return run
+
+    monkeypatch.setattr(substring_dedup, "_search", counted)
+    monkeypatch.setattr(substring_dedup, "COMMON_STRETCHES", 20, raising=False)
+    licence = [f"p{k}" for k in range(70)]
+    texts = [(k, [f"a{k}x{j}" for j in range(45)] + licence + [f"b{k}x{j}" for j in range(45)]) for k in range(1500)]
+    got = {r.doc_id: r.kept for r in remove_repeats(docs(spark, [(k, " ".join(words)) for k, words in texts])).collect()}
+    assert got == without_repeats(texts)
+
+
+def test_common_passages_with_variants_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "COMMON_STRETCHES", 20)
+    form = [f"p{k}" for k in range(90)]
+    texts = [(k, [f"a{k}"] * (k % 3) + form[k % 7:40] + [f"name{k // 2}"] + form[40:90 - k % 5] + [f"b{k}"] * 9) for k in range(120)]
+    texts += [(200 + k, ["same"] * (50 + k)) for k in range(40)]
+    got = {r.doc_id: r.kept for r in remove_repeats(docs(spark, [(k, " ".join(words)) for k, words in texts])).collect()}
+    assert got == without_repeats(texts)
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     assert exact_duplicates(none).count() == near_duplicates(none, 4, 4).count() == remove_repeats(none).count() == 0
