@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +65,14 @@ def fingerprint_links(fingerprints: DataFrame, distance: int, segments: int = 3)
             .select("a", "b").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int, distance: int, segments: int = 3) -> DataFrame:
-    """One row per document: doc_id, fingerprint (long) and component_id.
+def near_duplicates(docs: DataFrame, shingle: int, distance: int, segments: int = 3,
+                    carry: Iterable[str] = ()) -> DataFrame:
+    """One row per document: doc_id, fingerprint (long), component_id, kept and the columns in ``carry``.
 
     Documents are linked if their fingerprints (see ``with_fingerprint``)
     differ in up to ``distance`` bits; component_id is the smallest doc_id
-    that can be reached over links, the document's own included.
+    that can be reached over links, the document's own included.  One row of
+    each component is kept, one with that doc_id.
 
     Equal fingerprints are searched once, however many documents share them,
     so a large group of copies costs no more than one document.  A null or
@@ -76,11 +80,15 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int, segments: int
     row is returned as often as it occurs.  A component in which all doc_ids
     are null has a null component_id.  Other columns are ignored.
     """
-    marked = saved(with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"))
-    distinct = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    marked = saved(with_fingerprint(docs.select("doc_id", "text", *carry), shingle)
+                   .select("doc_id", "fingerprint", *carry, F.monotonically_increasing_id().alias("row")))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    distinct = saved(marked.groupBy("fingerprint").agg(F.min(first).alias("first")))
     roots = component_roots(fingerprint_links(distinct.select("fingerprint"), distance, segments))
     rooted = saved(distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
-                   .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(first, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+                   .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    stays = rooted.groupBy("root").agg(F.min("first").alias("stays"))
+    named = rooted.join(stays, "root").select(
+        "fingerprint", F.col("stays.doc_id").alias("component_id"), F.col("stays.row").alias("kept_row"))
+    return marked.join(named, "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", (F.col("row") == F.col("kept_row")).alias("kept"), *carry)

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellforge.llm.common import saved
 from cellforge.llm.exact_dedup import exact_duplicates
 from cellforge.llm.language_id import fit_languages, with_language
 from cellforge.llm.mixing import mix_sources
@@ -34,20 +35,25 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where("lang_pred is null or lang_pred <> 'und'").select(*COLUMNS)
 
 
-def without_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text, white space aside.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a lasting number of each row, since a doc_id can be missing or repeated."""
+    return saved(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_number")))
 
-    Rows that share doc_id and text are one document.
-    """
-    judged = exact_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return (docs.select(*COLUMNS).join(judged.where("not kept"), "doc_id", "left_anti")
-            .dropDuplicates(["doc_id", "text"]).select(*COLUMNS))
+
+def _kept(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    return rows.join(judged.where("not kept").select("row_number"), "row_number", "left_anti").select(*COLUMNS)
+
+
+def without_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each text, white space aside."""
+    rows = _numbered(docs)
+    return _kept(rows, exact_duplicates(rows, carry=["row_number"]))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    found = near_duplicates(docs, SHINGLE_WORDS, LINK_BITS).where("doc_id <> component_id")
-    return docs.select(*COLUMNS).join(found.select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    rows = _numbered(docs)
+    return _kept(rows, near_duplicates(rows, SHINGLE_WORDS, LINK_BITS, carry=["row_number"]))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

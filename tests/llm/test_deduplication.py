@@ -4,6 +4,7 @@ import re
 
 import xxhash
 
+from corpus_pipeline import without_exact_duplicates, without_near_duplicates
 from cellforge.llm import substring_dedup
 from cellforge.llm.components import component_roots
 from cellforge.llm.exact_dedup import exact_duplicates
@@ -128,6 +129,18 @@ def test_common_passages_with_variants_against_brute_force(spark, monkeypatch):
     assert got == without_repeats(texts)
 
 
+def test_stages_judge_rows_whose_ids_are_missing_or_repeated(spark):
+    long, other, third = (" ".join(f"{c}{k * k % 97}" for k in range(120)) for c in "wvu")
+    rows = [(1, long), (2, long.upper()), (2, other), (None, long.upper() + " "), (None, third), (None, third.upper()),
+            (None, " " + third), (3, third.upper() + "  "), (4, "once"), (4, "once")]
+    table = spark.createDataFrame([(k, text, "en", "web", len(text)) for k, text in rows],
+                                  "doc_id long, text string, lang string, source string, n_chars int")
+    exact = without_exact_duplicates(spark, table, "")
+    assert sorted(r.text.strip() for r in exact.collect()) == sorted({text.strip() for _, text in rows})
+    near = {(r.doc_id, r.text.strip()) for r in without_near_duplicates(spark, exact, "").collect()}
+    assert near == {(1, long), (2, other), (3, third.upper()), (4, "once")}
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     assert exact_duplicates(none).count() == near_duplicates(none, 4, 4).count() == remove_repeats(none).count() == 0
