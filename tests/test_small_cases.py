@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellforge.functions.dates import minus_months, window_bounds
+from cellforge.jobs.common import Tables
+from cellforge.jobs.raw_dumps import load_dumps
+from cellforge.jobs.staging_reports import quarantine_bad_lines, staged_inventory
 from cellforge.operators import records as rec
 from cellforge.operators.regions import Region, assign_regions, order_regions, rank_keys
 from cellforge.plans import load as plan
@@ -401,3 +404,18 @@ def test_rows_from_the_driver_get_few_partitions(spark):
     from cellforge.sources.cellfiles import partitions_for
 
     assert partitions_for(spark.createDataFrame([(1,)], "a int")) <= spark.sparkContext.defaultParallelism
+
+
+def test_staged_lines_of_a_table_without_settings_are_accounted_for(spark, small_dir, scratch):
+    Tables(spark, small_dir).load_specs.write.parquet(os.path.join(scratch, "load_specs.parquet"))
+    # Made-up dump lines.
+    lines = [("/hinput/unheard_of/20191101/part-0", k + 1, line) for k, line in enumerate(["1,ann", "", "2,bob"])]
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(
+        os.path.join(scratch, "staged_lines.parquet"))
+    assert {tuple(r) for r in quarantine_bad_lines(spark, scratch).collect()} == {
+        (path, number, "unknown_table") for path, number, _ in lines}
+    assert [tuple(r) for r in staged_inventory(spark, scratch).collect()] == [("unheard_of", "20191101", 1, 3, 0, 0)]
+    files = spark.createDataFrame([(lines[0][0], bytearray(b"1,ann\n2,bob"))], "file_path string, content binary")
+    load_dumps(Tables(spark, small_dir), files, os.path.join(scratch, "work"))
+    skipped = spark.read.parquet(os.path.join(scratch, "work", "skipped"))
+    assert sorted((r.line_no, r.reason) for r in skipped.collect()) == [(1, "unknown_table"), (2, "unknown_table")]
