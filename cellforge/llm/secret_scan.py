@@ -19,6 +19,9 @@ CANDIDATE, WINDOW = r"[A-Za-z0-9+/_=-]{24,}", 24
 CLASSES = [(r"^[0-9]+$", 3.1), (r"^[0-9A-Fa-f]+$", 3.2), (r"^[A-Za-z]+$", 4.2), (r"", 4.0)]
 # Not secrets: words joined by signs, counting and placeholders.
 ALLOWED = r"^[A-Za-z]?[a-z]*([-_/=+]+[A-Za-z]?[a-z]*)*$|(?i)example|sample|placeholder|abcdefgh|01234567|12345678"
+# Such a word alone between signs, with more behind it, names what follows and
+# says nothing about it: SAMPLE_KEY=..., /examples/...
+LABEL = r"(?i)(?<![A-Za-z0-9])(?:(?:example|sample|placeholder)s?|abcdefgh[a-z]*|0?1234567[890]*)(?=[-_/=+]+[A-Za-z0-9])"
 
 KINDS = [*KNOWN_FORMATS, "entropy"]
 
@@ -90,7 +93,8 @@ def secret_spans(text: Column) -> Column:
     Positions count characters and end is exclusive.  Beside the known formats
     it reports, as kind ``entropy``, every part of a long string in which each
     window of 24 characters is as random as a key of its character class,
-    unless the allow-list explains it.  Kinds may overlap.  Null and empty
+    unless the allow-list explains it.  A placeholder word that only labels
+    the string beside it does not count.  Kinds may overlap.  Null and empty
     texts have no secrets.
     """
     text = F.coalesce(text, F.lit(""))
@@ -104,7 +108,7 @@ def secret_spans(text: Column) -> Column:
         long_enough = F.filter(_located(text, pattern, group), lambda m: F.length(m["group"]) >= least)
         return F.transform(long_enough, lambda m: span(kind, m["start"], m["end"]))
 
-    candidates = F.filter(_located(text, CANDIDATE, 0), lambda m: ~m["match"].rlike(ALLOWED))
+    candidates = F.filter(_located(text, CANDIDATE, 0), lambda m: ~F.regexp_replace(m["match"], LABEL, "").rlike(ALLOWED))
     random = F.filter(F.transform(candidates, lambda m: F.struct(m["start"].alias("at"), _random_part(m["match"]).alias("part"))),
                       lambda r: r["part"]["end"] > 0)
     high = F.transform(random, lambda r: span("entropy", r["at"] + r["part"]["start"], r["at"] + r["part"]["end"]))
