@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chat import format_chats, formatted, loss_text, parsed
+from .clustering import cluster_vectors
 from .common import read_table, saved
+from .divergence import audit_sources
 from .exact_dedup import exact_duplicates, squeezed
 from .language_id import fit_languages, with_language
 from .mixing import mix_sources, word_count
 from .near_dedup import near_duplicates
 from .neighbours import nearest_vectors
 from .packing import pack_documents
+from .quality import judge_quality
 from .secret_scan import KNOWN_FORMATS, secret_spans, written
 from .sharding import assign_shards
 from .substring_dedup import remove_repeats
@@ -107,3 +110,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the 50-word passages of earlier ones."""
     return remove_repeats(read_table(spark, data_dir, "documents"), 50).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of every document and whether it is good enough to keep."""
+    return judge_quality(read_table(spark, data_dir, "documents")).drop("text")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets the wording of every source apart from its language and from other sources."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector out of eight, after ten rounds."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), 8, 10, 64)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
