@@ -123,7 +123,7 @@ def term_counts(docs: DataFrame, parts: DataFrame) -> DataFrame:
 
     def recount(automata: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if automata.empty or rows.empty:
-            return pd.DataFrame({"lang": [], "source": [], "ordinal": [], "n": []})
+            return pd.DataFrame({"lang": [], "source": [], "ordinal": [], "n": []}, dtype=object)
         # Sources share most terms, so each distinct one is read once, in order.
         number, terms = pd.factorize(np.array(b" ".join(rows["terms"]).split(b" "), object), sort=True)
         place = Transducer.load(automata["automaton"].iloc[0]).ordinals(terms.tolist())[number]
