@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +21,6 @@ ANCHOR_WORDS = 8
 STRETCH_WINDOWS = 400
 # Stretches indexed together by one task.
 SHARD_STRETCHES = 8000
-# Stretches with one anchor from which on its windows are looked at one by one.
-COMMON_STRETCHES = 1000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -110,55 +108,69 @@ def _is_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 class Shared(NamedTuple):
     """Bit maps that tell which windows are indexed, and where."""
 
-    anchors: np.ndarray                  # anchors in more than one document
-    common: np.ndarray | None = None     # those with very many stretches
-    windows: np.ndarray | None = None    # of these, the windows in more than one document
-    varied: np.ndarray | None = None     # and the anchors with very many such windows
+    anchors: np.ndarray   # anchors in more than one document
+    mixed: np.ndarray     # those whose stretches differ
+    windows: np.ndarray   # of these, the windows in more than one document
+    wide: np.ndarray      # and the anchors with more such windows than a shard takes
 
     def choose(self, found: Windows) -> Windows:
         found = found.where(_is_in(self.anchors, found.anchor))
-        if self.common is None:
-            return found
-        found = found.where(~_is_in(self.common, found.anchor) | _is_in(self.windows, found.hash))
-        alone = _is_in(self.common, found.anchor) & _is_in(self.varied, found.anchor)
-        return found._replace(anchor=np.where(alone, found.hash, found.anchor))
+        mixed = _is_in(self.mixed, found.anchor)
+        repeated = ~mixed | _is_in(self.windows, found.hash)
+        found, mixed = found.where(repeated), mixed[repeated]
+        return found._replace(anchor=np.where(mixed & _is_in(self.wide, found.anchor), found.hash, found.anchor))
 
 
-def _stretches_of(docs: DataFrame, window: int, shared: Shared | None) -> DataFrame:
-    """(doc_id, text_key, first, anchor, words) of the stretches of shared windows.
-
-    Without ``shared`` those of all windows are returned, without words.
-    """
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_windows(docs: DataFrame, window: int, rows: Callable, schema: str) -> DataFrame:
+    """What ``rows`` (of a frame's slice, its words and windows) returns for all texts of ``docs``."""
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for begin, step in in_steps([t.encode() if t else b"" for t in frame["text"]]):
                 words = find_words(step)
-                found = find_windows(words, window)
-                text, first, last, anchor = stretches(found if shared is None else shared.choose(found), window)
-                slices = zip(words.starts[first].tolist(), words.ends[last].tolist())
-                yield pd.DataFrame({
-                    "doc_id": frame["doc_id"].astype("Int64").to_numpy()[begin + text],
-                    "text_key": frame["text_key"].to_numpy()[begin + text],
-                    "first": first - words.first[text], "anchor": anchor,
-                    "words": None if shared is None else pd.Series([words.data[a:b].decode() for a, b in slices], dtype=object)})
-
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-            .mapInPandas(cut, "doc_id long, text_key long, first int, anchor long, words string"))
-
-
-def _repeated_windows(docs: DataFrame, window: int, common: np.ndarray) -> DataFrame:
-    """(anchor, hash) of the windows with a common anchor that more than one document has."""
-    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for begin, step in in_steps([t.encode() if t else b"" for t in frame["text"]]):
-                found = find_windows(find_words(step), window)
-                found = found.where(_is_in(common, found.anchor))
-                yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64").to_numpy()[begin + found.text],
-                                    "anchor": found.anchor, "hash": found.hash})
+                yield rows(frame.iloc[begin:begin + len(step)], words, find_windows(words, window))
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(read, schema)
+
+
+def _ids(frame: pd.DataFrame, text: np.ndarray) -> np.ndarray:
+    return frame["doc_id"].astype("Int64").to_numpy()[text]
+
+
+def _shared_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """(anchor, n, mixed) of the anchors in more than one document, and whether their stretches differ."""
+    def rows(frame: pd.DataFrame, words: Words, found: Windows) -> pd.DataFrame:
+        text, first, last, anchor = stretches(found, window)
+        sizes = last - first - window + 2
+        content = np.add.reduceat(found.hash, np.cumsum(sizes) - sizes) if len(sizes) else sizes
+        return pd.DataFrame({"doc_id": _ids(frame, text), "anchor": anchor, "content": content})
+
+    return (_with_windows(docs, window, rows, "doc_id long, anchor long, content long").groupBy("anchor")
+            .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"),
+                 (F.min("content") < F.max("content")).alias("mixed"))
+            .where("low < high").select("anchor", "n", "mixed"))
+
+
+def _repeated_windows(docs: DataFrame, window: int, anchors: np.ndarray) -> DataFrame:
+    """(hash, anchor) of the windows with one of these anchors that more than one document has."""
+    def rows(frame: pd.DataFrame, words: Words, found: Windows) -> pd.DataFrame:
+        found = found.where(_is_in(anchors, found.anchor))
+        return pd.DataFrame({"doc_id": _ids(frame, found.text), "hash": found.hash, "anchor": found.anchor})
+
+    return (_with_windows(docs, window, rows, "doc_id long, hash long, anchor long").groupBy("hash", "anchor")
+            .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash", "anchor"))
+
+
+def _stretches_of(docs: DataFrame, window: int, shared: Shared) -> DataFrame:
+    """(doc_id, text_key, first, anchor, words) of the stretches of shared windows."""
+    def rows(frame: pd.DataFrame, words: Words, found: Windows) -> pd.DataFrame:
+        text, first, last, anchor = stretches(shared.choose(found), window)
+        slices = zip(words.starts[first].tolist(), words.ends[last].tolist())
+        return pd.DataFrame({
+            "doc_id": _ids(frame, text), "text_key": frame["text_key"].to_numpy()[text],
+            "first": first - words.first[text], "anchor": anchor,
+            "words": pd.Series([words.data[a:b].decode() for a, b in slices], dtype=object)})
 
-    return (docs.select("doc_id", "text").mapInPandas(pick, "doc_id long, anchor long, hash long")
-            .groupBy("anchor", "hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-            .where("low < high").select("anchor", "hash"))
+    return _with_windows(docs, window, rows, "doc_id long, text_key long, first int, anchor long, words string")
 
 
 def _search(window: int):
@@ -196,27 +208,23 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     meet, so each shard is searched only for its own text.  Anchors that occur
     in one document alone are left out first, by a bit map of at most 8 MiB.
 
-    Around a passage that very many documents share, each of them has its own
-    stretch with the passage's anchor.  Of such common anchors only windows
-    that more than one document has are kept, so what is left of the passage
-    is the same everywhere.  Where even these windows are very many, as in a
-    form filled in differently, each goes to a shard by its own hash.
+    Around a shared passage each document has words of its own, which would
+    give it stretches of its own at the passage's edges.  So where the
+    stretches of an anchor differ, only windows that more than one document has
+    are indexed; what is left of the passage is the same everywhere.  That
+    takes one narrow row per window of such stretches, however common they are.
 
     A shard indexes each distinct stretch once, with the smallest doc_id that
-    has it, and streams the stretches through the index.
+    has it, and streams the stretches through the index.  An anchor with more
+    windows than a shard takes, as in a form filled in differently, is split:
+    its windows go to shards by their own hash.
     """
-    anchors = (_stretches_of(docs, window, None).groupBy("anchor")
-               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-               .where("low < high"))
-    anchors = saved(anchors)
-    shared, indexed = Shared(_bits(anchors, "anchor")), anchors.agg(F.sum("n")).first()[0] or 0
-    common = anchors.where(F.col("n") > COMMON_STRETCHES)
-    if not common.isEmpty():
-        common = _bits(common, "anchor")
-        windows = saved(_repeated_windows(docs, window, common))
-        varied = saved(windows.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > COMMON_STRETCHES))
-        shared = Shared(shared.anchors, common, _bits(windows, "hash"), _bits(varied, "anchor"))
-        indexed += varied.agg(F.sum("n")).first()[0] or 0
+    anchors = saved(_shared_anchors(docs, window))
+    mixed = _bits(anchors.where("mixed"), "anchor")
+    windows = saved(_repeated_windows(docs, window, mixed))
+    wide = saved(windows.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_STRETCHES))
+    shared = Shared(_bits(anchors, "anchor"), mixed, _bits(windows, "hash"), _bits(wide, "anchor"))
+    indexed = sum(table.agg(F.sum("n")).first()[0] or 0 for table in (anchors, wide))
     shards = 1 + indexed // SHARD_STRETCHES
     found = _stretches_of(docs, window, shared).withColumn("piece", F.xxhash64("words"))
     distinct = (found.groupBy("anchor", "piece", "words").agg(F.min("doc_id").alias("low_id"))

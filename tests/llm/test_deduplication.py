@@ -113,7 +113,6 @@ def test_a_passage_of_most_documents_is_indexed_once(spark, monkeypatch):
         return run
 
     monkeypatch.setattr(substring_dedup, "_search", counted)
-    monkeypatch.setattr(substring_dedup, "COMMON_STRETCHES", 20, raising=False)
     licence = [f"p{k}" for k in range(70)]
     texts = [(k, [f"a{k}x{j}" for j in range(45)] + licence + [f"b{k}x{j}" for j in range(45)]) for k in range(1500)]
     got = {r.doc_id: r.kept for r in remove_repeats(docs(spark, [(k, " ".join(words)) for k, words in texts])).collect()}
@@ -121,7 +120,7 @@ def test_a_passage_of_most_documents_is_indexed_once(spark, monkeypatch):
 
 
 def test_common_passages_with_variants_against_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "COMMON_STRETCHES", 20)
+    monkeypatch.setattr(substring_dedup, "SHARD_STRETCHES", 20)
     form = [f"p{k}" for k in range(90)]
     texts = [(k, [f"a{k}"] * (k % 3) + form[k % 7:40] + [f"name{k // 2}"] + form[40:90 - k % 5] + [f"b{k}"] * 9) for k in range(120)]
     texts += [(200 + k, ["same"] * (50 + k)) for k in range(40)]
