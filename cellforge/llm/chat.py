@@ -23,22 +23,34 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
-# What a content part of each type leaves in the text.
-PART_VISITORS = {
-    "text": lambda part: escaped(F.coalesce(part["text"], F.lit(""))),
-    "image": lambda part: F.lit("<|image|>"),
-    "audio": lambda part: F.lit("<|audio|>"),
-    "document": lambda part: F.lit("<|document|>"),
-}
+# What a content part of another type than text leaves in the text.
+PLACEHOLDERS = {"image": "<|image|>", "audio": "<|audio|>", "document": "<|document|>"}
 
 
-def _visit(part: Column) -> Column:
+def _placeholder(part: Column) -> Column:
     seen = F.raise_error(F.concat(F.lit("unknown type of content part: "), F.coalesce(part["type"], F.lit("null"))))
-    for kind, visitor in PART_VISITORS.items():
-        seen = F.when(part["type"] == kind, visitor(part)).otherwise(seen)
+    for kind, text in PLACEHOLDERS.items():
+        seen = F.when(part["type"] == kind, F.lit(text)).otherwise(seen)
     return seen
 
 
+def _flattened(parts: Column) -> Column:
+    """The parts as one text.
+
+    Neighbouring text parts are joined before they are escaped, so a control
+    string cannot be put together from pieces.
+    """
+    state = lambda done, plain: F.struct(done.alias("done"), plain.alias("plain"))
+
+    def visit(seen: Column, part: Column) -> Column:
+        more = F.concat(seen["plain"], F.coalesce(part["text"], F.lit("")))
+        closed = F.concat(seen["done"], escaped(seen["plain"]))
+        return (F.when(part["type"] == "text", state(seen["done"], more))
+                .otherwise(state(F.concat(closed, _placeholder(part)), F.lit(""))))
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), visit, lambda seen: F.concat(seen["done"], escaped(seen["plain"])))
+
+
 def format_chats(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One row per conversation: conv_id, segments, attachments, expanded_tokens.
 
@@ -51,15 +63,17 @@ def format_chats(messages: DataFrame, trained_role: str = "assistant") -> DataFr
     segments are stretches of (text, loss); joined they are the formatted
     conversation, and loss marks what the model learns from, the content of
     ``trained_role``.  Turns are ordered by turn, then role and content; null
-    turns come first, a null role or text is empty, and a repeated row is a
-    turn of its own.  Other columns are ignored.
+    turns come first, a null role or text is empty, a null part or list of
+    parts says nothing, and a repeated row is a turn of its own.  A part of an
+    unknown type is an error.  Other columns are ignored.
     """
     role = F.coalesce("role", F.lit(""))
-    other = F.filter("parts", lambda p: p["type"] != "text")
+    parts = F.filter(F.coalesce("parts", F.array()), lambda p: p.isNotNull())
+    other = F.filter(parts, lambda p: p["type"] != "text")
     turns = messages.select(
         "conv_id", "turn",
         F.concat(F.lit(START), F.replace(escaped(role), F.lit("\n"), F.lit(BREAK)), F.lit("\n")).alias("head"),
-        F.array_join(F.transform("parts", _visit), "").alias("content"),
+        _flattened(parts).alias("content"),
         (role == trained_role).alias("loss"),
         F.transform(other, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"),
                                               p["tokens"].cast("long").alias("tokens"))).alias("attached"))
