@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,26 +25,44 @@ ALLOWED = r"^[A-Za-z]?[a-z]*([-_/=+]+[A-Za-z]?[a-z]*)*$|(?i)example|sample|place
 LABEL = r"(?i)(?<![A-Za-z0-9])(?:(?:example|sample|placeholder)s?|abcdefgh[a-z]*|0?1234567[890]*)(?=[-_/=+]+[A-Za-z0-9])"
 
 KINDS = [*KNOWN_FORMATS, "entropy"]
+# Matches whose positions are added up together.
+BLOCK_MATCHES = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _located(text: Column, pattern: str, group: int) -> Column:
     """Matches from left to right: (start, end, match, group), in characters.
 
     Splitting by the pattern gives the stretches between the matches, so their
-    lengths add up to the positions.
+    lengths add up to the positions.  They are added up in blocks, since an
+    array is copied whenever something is appended to it.
     """
     rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("group"))
     none = F.array().cast("array<struct<start:int,end:int,match:string,group:string>>")
-    step = lambda done, row: F.struct(
-        (done["at"] + F.length(row["gap"]) + F.length(row["match"])).alias("at"),
-        F.array_append(done["found"], F.struct(
-            (done["at"] + F.length(row["gap"])).alias("start"),
-            (done["at"] + F.length(row["gap"]) + F.length(row["match"])).alias("end"),
-            row["match"].alias("match"), row["group"].alias("group"))).alias("found"))
-    found = F.aggregate(F.filter(rows, lambda r: r["match"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    state = lambda at, found: F.struct(at.alias("at"), found.alias("found"))
+
+    def add(done: Column, row: Column) -> Column:
+        start = done["at"] + F.length(row["gap"])
+        end = start + F.length(row["match"])
+        return state(end, F.array_append(done["found"], F.struct(
+            start.alias("start"), end.alias("end"), row["match"].alias("match"), row["group"].alias("group"))))
+
+    def add_block(done: Column, block: Column) -> Column:
+        return _with(F.aggregate(block, state(done["at"], none), add),
+                     lambda more: state(more["at"], F.array_append(done["found"], more["found"])))
+
+    def blocks(rows: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(rows), F.lit(1)), F.lit(BLOCK_MATCHES)),
+                           lambda begin: F.slice(rows, begin, BLOCK_MATCHES))
+
+    found = F.aggregate(_with(F.filter(rows, lambda r: r["match"].isNotNull()), blocks),
+                        state(F.lit(0), F.array(none)), add_block, lambda done: F.flatten(done["found"]))
     # Most texts hold no match and are read once.
     return F.when(text.rlike(pattern), found).otherwise(none)
 
