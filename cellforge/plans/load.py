@@ -21,15 +21,16 @@ step fails, staging and table stay as they were.
 from __future__ import annotations
 
 import dataclasses
-import datetime as dt
 import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.render import render_value
 from ..functions.text import header_text, is_header, quote_pattern, strip_one_cr
@@ -65,8 +66,25 @@ def _column_for(names: list[str], name: str) -> str | None:
     return found[0] if len(found) == 1 else None
 
 
+def _named_apart(row: T.StructType) -> T.StructType:
+    """The type of a joined row, whose columns of the same name get a number from the second on."""
+    seen: set[str] = set()
+    fields = []
+    for field in row.fields:
+        name, number = field.name, 1
+        while name.lower() in seen:
+            number += 1
+            name = f"{field.name}_{number}"
+        seen.add(name.lower())
+        fields.append(T.StructField(name, field.dataType))
+    return T.StructType(fields)
+
+
 def _select_rows(spark: SparkSession, load: ResolvedLoad) -> DataFrame:
-    """The statement's rows, with their source row if only that has an order column."""
+    """The statement's rows, with their source row if only that has an order column.
+
+    Where joined tables share a column name, the first table's column counts.
+    """
     rows = spark.sql(load.sql)
     missing = [c for c in load.spec.order_by if _column_for(rows.columns, c) is None]
     if not missing or not _SELECT.match(load.sql):
@@ -76,8 +94,33 @@ def _select_rows(spark: SparkSession, load: ResolvedLoad) -> DataFrame:
     except AnalysisException:
         # An aggregate or a union has no single source row; its own columns decide.
         return rows
-    fields = wider.schema[SOURCE_ROW].dataType.names
-    return wider if any(_column_for(fields, c) for c in missing) else rows
+    kind = _named_apart(wider.schema[SOURCE_ROW].dataType)
+    if not any(_column_for(kind.names, c) for c in missing):
+        return rows
+    return wider.withColumn(SOURCE_ROW, F.col(SOURCE_ROW).cast(kind))
+
+
+def _database_rows(spark: SparkSession, spec: LoadSpec, sql: str, options: dict[str, str], reads: int) -> DataFrame:
+    """The statement's rows from the database, with the order columns that it leaves out.
+
+    These are asked for by name.  A column that the database cannot add, say
+    to an aggregate, takes no part in the order.
+    """
+    selected = jdbc_extract(spark, options, sql, num_partitions=1).columns
+    added = []
+    for name in spec.order_by:
+        if _column_for(selected, name) is None and _SELECT.match(sql):
+            wider = _SELECT.sub(f"select {name} as order_{len(added)}, ", sql, count=1)
+            try:
+                jdbc_extract(spark, options, wider, num_partitions=1)
+            except (Py4JJavaError, PySparkException):
+                continue
+            sql, added = wider, [*added, name]
+    rows = jdbc_extract(spark, options, sql, spec.window_column, reads)
+    if not added:
+        return rows
+    source_row = F.struct(*[F.col(f"order_{k}").alias(name) for k, name in enumerate(added)])
+    return rows.select(source_row.alias(SOURCE_ROW), *selected)
 
 
 def run_statement(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame] | None = None,
@@ -105,12 +148,9 @@ def run_statement(spark: SparkSession, load: ResolvedLoad, tables: dict[str, Dat
             for name, view in hidden.items():
                 view.createOrReplaceTempView(name)
     if jdbc_options is not None:
-        begin = dt.datetime.combine(load.window_begin, dt.time())
-        end = dt.datetime.combine(load.window_end, dt.time())
         style = timestamp_literal_style(jdbc_options)
         sql = load.sql if style == "date" else resolve(spec, load.data_date, style).sql
-        return jdbc_extract(spark, jdbc_options, sql, partition_column=spec.window_column,
-                            lower=begin, upper=end, num_partitions=jdbc_partitions)
+        return _database_rows(spark, spec, sql, jdbc_options, jdbc_partitions)
     raise ValueError("give the source tables or JDBC options")
 
 
@@ -124,7 +164,7 @@ def extract(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame
 
 @contextmanager
 def extracted(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFrame] | None = None,
-              jdbc_options: dict[str, str] | None = None) -> Iterator[DataFrame]:
+              jdbc_options: dict[str, str] | None = None, jdbc_partitions: int = 4) -> Iterator[DataFrame]:
     """The statement's rows, read from the source once and kept while in use.
 
     A source can change between two reads, so the staged lines and the cells
@@ -132,7 +172,7 @@ def extracted(spark: SparkSession, load: ResolvedLoad, tables: dict[str, DataFra
     """
     path = new_work_dir(spark, f"extract-{load.spec.table}")
     try:
-        run_statement(spark, load, tables, jdbc_options).write.parquet(path)
+        run_statement(spark, load, tables, jdbc_options, jdbc_partitions).write.parquet(path)
         yield spark.read.parquet(path)
     finally:
         fs.delete_own(spark, path)
@@ -257,12 +297,12 @@ def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTab
              regions: list[Region], tables: dict[str, DataFrame] | None = None,
              jdbc_options: dict[str, str] | None = None, fs_root: str | None = None,
              stage: bool = True, replace_loads: bool = True, validate: bool = False,
-             quarantine_path: str | None = None) -> LoadResult:
+             quarantine_path: str | None = None, jdbc_partitions: int = 4) -> LoadResult:
     """Load one table for one data date from its source into ``table``.
 
     The source is ``tables`` if given, else the database of ``jdbc_options``
-    if it can be reached, else the dumps staged for the date.  Staged dumps
-    are only read; with ``quarantine_path`` their bad lines go there, without
+    if it can be reached, else the dumps staged for the date.  A database is
+    read over ``jdbc_partitions`` connections at most.  Staged dumps are only read; with ``quarantine_path`` their bad lines go there, without
     it a bad line stops the load.
 
     The statement decides which rows there are.  They are extracted once;
@@ -284,7 +324,7 @@ def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTab
         return load_staged_quarantined(spark, spec, data_date, table, regions, quarantine_path, fs_root)
     load = resolve(spec, data_date)
     staging = None
-    with extracted(spark, load, tables, jdbc_options) as rows:
+    with extracted(spark, load, tables, jdbc_options, jdbc_partitions) as rows:
         if stage:
             staged_dir = under_root(load.staging_dir, fs_root)
             staging = (fs.sibling(staged_dir, "incoming"), staged_dir)
@@ -306,7 +346,8 @@ def run_load(spark: SparkSession, spec: LoadSpec, data_date: str, table: CellTab
 
 def load_tables(spark: SparkSession, specs: dict[str, LoadSpec], data_date: str, store_root: str,
                 regions: dict[str, list[Region]], connections: dict[str, dict[str, str]],
-                fs_root: str | None = None, quarantine_root: str | None = None) -> list[dict]:
+                fs_root: str | None = None, quarantine_root: str | None = None,
+                jdbc_partitions: int = 4) -> list[dict]:
     """Load every configured table for one data date, each from the source it has.
 
     ``connections`` holds the JDBC options of the tables that have a
@@ -321,7 +362,7 @@ def load_tables(spark: SparkSession, specs: dict[str, LoadSpec], data_date: str,
         try:
             done = run_load(spark, spec, data_date, CellTable(spark, posixpath.join(store_root, name)),
                             regions.get(name, []), jdbc_options=connections.get(name),
-                            fs_root=fs_root, quarantine_path=aside)
+                            fs_root=fs_root, quarantine_path=aside, jdbc_partitions=jdbc_partitions)
             entry |= {"source": done.source, "batch": done.batch}
         except (ValueError, FileNotFoundError) as problem:
             entry["reason"] = str(problem)
@@ -375,7 +416,7 @@ def run_load_from_staged(spark: SparkSession, spec: LoadSpec, data_date: str, ta
 def extract_and_stage(spark: SparkSession, spec: LoadSpec, data_date: str,
                       tables: dict[str, DataFrame] | None = None,
                       jdbc_options: dict[str, str] | None = None,
-                      fs_root: str | None = None, keep: list[str] | None = None) -> str:
+                      fs_root: str | None = None, jdbc_partitions: int = 4) -> str:
     """Extract one date's window, render it as lines and stage them.
 
     Only that date's directory is replaced, also when the window is empty.
@@ -384,9 +425,10 @@ def extract_and_stage(spark: SparkSession, spec: LoadSpec, data_date: str,
     from ..sources.staging import stage_snapshot
 
     load = resolve(spec, data_date)
-    with extracted(spark, load, tables, jdbc_options) as rows:
+    with extracted(spark, load, tables, jdbc_options, jdbc_partitions) as rows:
         return stage_snapshot(staged_lines(rows, spec), under_root(load.staging_dir, fs_root))
 
+
 def classify_staged(lines: DataFrame, spec: LoadSpec) -> DataFrame:
     """Staged lines with the first reason they cannot be loaded (null if loadable).
 

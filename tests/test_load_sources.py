@@ -41,6 +41,15 @@ def test_latest_row_is_chosen_among_the_statements_rows(spark, scratch, statemen
     spark.catalog.dropTempView("src")
 
 
+def test_joined_tables_may_share_column_names(spark, scratch):
+    source = spark.createDataFrame(ROWS, SCHEMA)
+    names = spark.createDataFrame([("a", 9, "Ann"), ("b", 9, "Bob")], "id string, time_stamp long, name string")
+    spec = LoadSpec(table="t", family="f", columns=("ID", "V", "NAME"), statement="select s.id, s.v, n.name from src s join names n on s.id = n.id")
+    table = CellTable(spark, os.path.join(scratch, "store"))
+    plan.run_load(spark, spec, "20191101", table, REGIONS, tables={"src": source, "names": names}, fs_root=scratch)
+    assert {(r.row_key, r.cell_value) for r in table.current().collect()} == {("a", "z"), ("a", "Ann"), ("b", "w"), ("b", "Bob")}
+
+
 def test_a_load_reads_its_source_once(spark, scratch):
     reads = spark.sparkContext.accumulator(0)
 
@@ -63,7 +72,7 @@ def test_the_source_is_the_one_that_can_be_reached(spark, scratch, monkeypatch):
     os.makedirs(staged)
     with open(os.path.join(staged, "t.txt"), "w") as file:
         file.write("ID,V\nk,staged\nshort\n")
-    spec = LoadSpec(table="t", family="f", columns=("ID", "V"), statement="select id, v from src")
+    spec = LoadSpec(table="t", family="f", columns=("ID", "V"), statement="select id, v from src", order_by=())
     specs = {"t": spec, "u": LoadSpec(table="u", family="f", columns=("ID", "V")), "v": spec}
     nowhere = {"url": "jdbc:nowhere:db"}
     regions = {"t": REGIONS, "u": REGIONS}

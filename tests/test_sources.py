@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cellforge.operators.regions import Region, order_regions
 from cellforge.plans import load as plan
 from cellforge.sources import encoded, fs
-from cellforge.sources.jdbc import jdbc_extract
+from cellforge.sources.jdbc import copy_database_table, jdbc_extract
 from cellforge.sources.store_table import CellTable
 from cellforge.spec import LoadSpec, resolve
 
@@ -52,8 +53,7 @@ def test_jdbc_extract_partitions_do_not_change_rows(spark):
     load = resolve(spec, "20191101", "timestamp")
     counts = []
     for parts in (1, 4, 7):
-        df = jdbc_extract(spark, options, load.sql, "trn_time",
-                          dt.datetime(2019, 10, 1), dt.datetime(2019, 11, 1), parts)
+        df = jdbc_extract(spark, options, load.sql, "trn_time", parts)
         counts.append(sorted(r.req_id for r in df.collect()))
     assert counts[0] == counts[1] == counts[2]
     expected = sorted(r for r, t, _ in rows if dt.datetime(2019, 10, 1) < t < dt.datetime(2019, 11, 1))
@@ -61,6 +61,53 @@ def test_jdbc_extract_partitions_do_not_change_rows(spark):
     assert df.schema["trn_time"].dataType.simpleString() == "timestamp_ntz"
 
 
+def database(spark, name, rows, schema):
+    """Connection options of an in-memory database, made for one test, that holds ``rows``."""
+    options = {"url": f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true",
+               "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    spark.createDataFrame(rows, schema).write.format("jdbc").options(**options).option("dbtable", name).mode("overwrite").save()
+    return options
+
+
+@pytest.mark.parametrize("reads", [1, 3, 16])
+def test_reads_of_a_skewed_table_are_even(spark, reads):
+    # Most rows fall into one second of one day, some at one single time and some at none.
+    busy = dt.datetime(2019, 10, 7, 12, 30, 15)
+    times = [dt.datetime(2019, 1, 1) + dt.timedelta(days=k) for k in range(300)]
+    times += [busy + dt.timedelta(microseconds=37 * k) for k in range(2000)] + [busy + dt.timedelta(hours=3)] * 400 + [None] * 20
+    options = database(spark, "SRC", list(enumerate(times)), "ID long, TRN_TIME timestamp_ntz")
+    rows = copy_database_table(spark, options, "src", "trn_time", reads).collect()
+    assert sorted((r.id, r.trn_time) for r in rows) == list(enumerate(times))
+    assert all(0 <= r.read_index < reads for r in rows)
+    timed = sorted((r.trn_time, r.read_index) for r in rows if r.trn_time)
+    assert [read for _, read in timed] == sorted(read for _, read in timed)
+    assert len(set(timed)) == len({at for at, _ in timed})
+    assert max(Counter(r.read_index for r in rows).values()) <= 1.2 * len(times) / reads + 400
+
+
+def test_reads_by_date_and_of_an_empty_table(spark):
+    days = [(k, dt.date(2019, 1, 1 + k % 9)) for k in range(90)]
+    options = database(spark, "SRC", days, "ID long, DAY_ON date")
+    found = Counter(r.read_index for r in copy_database_table(spark, options, "src", "day_on", 3).collect())
+    assert found == {0: 30, 1: 30, 2: 30}
+    options = database(spark, "SRC", [], "ID long, TRN_TIME timestamp_ntz")
+    assert copy_database_table(spark, options, "src", "trn_time", 3).count() == 0
+
+
+def test_a_database_gives_the_same_latest_rows_as_tables(spark, scratch):
+    # The latest row of "a" is known only from columns that the statement leaves out.
+    rows = [("a", "new", 2, "1"), ("a", "old", 1, "9"), ("b", "x", 5, "1"), ("b", "y", 5, "2")]
+    schema = "ID string, V string, TIME_STAMP long, SEQ_NO string"
+    options = database(spark, "SRC", rows, schema)
+    spec = LoadSpec(table="t", family="f", columns=("ID", "V"), statement="select id, v from src")
+    found = []
+    for name, source in (("db", {"jdbc_options": options, "jdbc_partitions": 2}), ("tables", {"tables": {"src": spark.createDataFrame(rows, schema)}})):
+        table = CellTable(spark, os.path.join(scratch, name))
+        plan.run_load(spark, spec, "20191101", table, order_regions([Region(0, "", "")]), fs_root=os.path.join(scratch, "fs"), **source)
+        found.append({r.row_key: r.cell_value for r in table.current().collect()})
+    assert found == [{"a": "new", "b": "y"}] * 2
+
+
 def test_last_line_wins_across_files_and_splits(spark, scratch):
     spec = LoadSpec(table="t", family="cf", columns=("ID", "V"))
     dated = os.path.join(scratch, "hinput", "t", "20191101")
