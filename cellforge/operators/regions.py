@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import dataclasses
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -203,35 +205,35 @@ def region_key_counts(keys: DataFrame, regions: list[Region], key: str = "row_ke
     return [int(by_id.get(r.region_id, 0)) for r in regions]
 
 
+def smallest_hashes(keys: DataFrame, size: int, key: str = "row_key", seed: int = 17) -> DataFrame:
+    """(key, hash) of the ``size`` distinct keys with the smallest hashes.
+
+    Each task keeps only the smallest ones that it has seen, and what the
+    tasks kept is merged, so the keys are read once and a key counts once
+    however often it occurs.
+    """
+    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = pd.DataFrame({key: [], "hash": []}).astype({key: object, "hash": "int64"})
+        for frame in frames:
+            if len(kept) == size:
+                frame = frame[frame["hash"] < kept["hash"].iloc[-1]]
+            if len(frame):
+                kept = pd.concat([kept, frame]).drop_duplicates(key).nsmallest(size, "hash")
+        yield kept
+
+    hashed = keys.where(F.col(key).isNotNull()).select(key, F.xxhash64(key, F.lit(seed)).alias("hash"))
+    return hashed.mapInPandas(keep, f"`{key}` string, hash long").distinct().orderBy("hash", key).limit(size)
+
+
 def approx_quantile_keys(keys: DataFrame, parts: int, key: str = "row_key",
-                         sample_size: int = 200_000, seed: int = 17) -> list[str]:
-    """Near-equal split keys from a bounded sample of the distinct keys.
-
-    An HLL count sizes the sample; keys are then kept by a hash threshold, so
-    all copies of a key are in or out together and the sample is uniform
-    over *distinct* keys, with an expected size of ``sample_size`` whatever
-    the table's size.  Quantiles of a uniform sample of that size are within
-    a fraction of a percent of their exact rank with overwhelming odds; a
-    table with fewer distinct keys than the sample size is used whole and the
+                         sample_size: int = 65_536, seed: int = 17) -> list[str]:
+    """Near-equal split keys from one pass over the keys.
+
+    The ``sample_size`` distinct keys with the smallest hashes are a uniform
+    sample of all distinct keys.  The rank of a split key misses its share by
+    a fraction of sqrt(1 / sample_size) / 2 as standard deviation; by default
+    1% of all keys is five of these.  With no more distinct keys than that the
     split keys are exact.
     """
-    spark: SparkSession = keys.sparkSession
-    col = F.col(key)
-    approx_n = keys.where(col.isNotNull()).agg(F.approx_count_distinct(col, 0.01)).first()[0] or 0
-    fraction = 1.0 if approx_n <= sample_size else sample_size / approx_n
-    unit = (F.xxhash64(col, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
-            .cast("double") / F.lit(float(1 << 53)))
-    sample = keys.where(col.isNotNull())
-    if fraction < 1.0:
-        sample = sample.where(unit < F.lit(fraction))
-    picked = sample.select(col).distinct()
-    ranked = rank_keys(picked, key, partitions=max(1, min(64, spark.sparkContext.defaultParallelism)))
-    ranked = ranked.checkpoint(eager=True)
-    m = ranked.count()
-    found = keys_at_ranks(ranked, equal_split_ranks(m, parts), key)
-    out = []
-    for r in equal_split_ranks(m, parts):
-        k = found.get(r)
-        if k is not None and (not out or out[-1] != k):
-            out.append(k)
-    return out
+    sample = sorted((row[key] for row in smallest_hashes(keys, sample_size, key, seed).collect()), key=str.encode)
+    return list(dict.fromkeys(sample[rank] for rank in equal_split_ranks(len(sample), parts) if rank < len(sample)))

@@ -40,7 +40,7 @@ from ..session import new_work_dir
 from ..sources import fs
 from ..sources.cellfiles import partitions_for, range_partition, write_cell_files
 from ..sources.jdbc import is_reachable, jdbc_extract, timestamp_literal_style
-from ..sources.staging import scan_staged
+from ..sources.staging import LINE_ORDER, scan_staged
 from ..sources.store_table import CellTable
 from ..spec import LoadSpec, ResolvedLoad, resolve, under_root
 
@@ -376,16 +376,14 @@ def staged_records(spark: SparkSession, spec: LoadSpec, dated_dir: str,
 
     Lines lose one trailing carriage return; blank lines and header lines
     (the qualifiers joined by the delimiter, ignoring case) are skipped.  Per
-    key the last line by (file path, line number) wins.  A winning line with
-    an empty key or too few fields stops the job, naming the key.
+    key the last line of the last file wins.  A winning line with an empty
+    key or too few fields stops the job, naming the key.
     """
     lines = scan_staged(spark, dated_dir, header=header_text(list(spec.columns), spec.delimiter),
-                        header_ignore_case=True, root=root)
+                        header_ignore_case=True, root=root, numbered=False)
     n = len(spec.columns)
-    keyed = lines.select("file_path", "line_no", "line",
-                         F.substring_index("line", spec.delimiter, 1).alias("_key"))
-    latest = dedup_last(keyed.select("_key", "file_path", "line_no", "line"), "_key",
-                        ["file_path", "line_no"])
+    keyed = lines.select(F.substring_index("line", spec.delimiter, 1).alias("_key"), *LINE_ORDER, "line")
+    latest = dedup_last(keyed, "_key", LINE_ORDER)
     fields = F.split(F.col("line"), quote_pattern(spec.delimiter), -1)
     checked = latest.select("_key", fields.alias("_f")).where(
         F.assert_true((F.size("_f") >= n) & (F.col("_key") != ""),

@@ -9,6 +9,11 @@ own contiguous key range, so a large region is written by several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,29 +96,61 @@ def read_cell_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELL_FILE_SCHEMA).option("basePath", path).parquet(path)
 
 
+# What is known of consecutive cells of one file: enough to check them against their neighbours.
+_KEYS = ("row_key", "family", "qualifier")
+_STRETCH = {"file": "long", "begin": "long", "region_id": "int", "cells": "long", "min_key": "string", "max_key": "string",
+            "misordered": "long", "misplaced": "long", **{f"{end}_{key}": "string" for end in ("first", "last") for key in _KEYS}}
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
+
+
+def _not_after(rows: pa.RecordBatch) -> int:
+    """Cells that are not strictly after the one before them."""
+    wrong = None
+    for key in reversed(_KEYS):
+        before, here = rows[key][:-1], rows[key][1:]
+        less = pc.less(here, before)
+        equal = pc.equal(here, before)
+        wrong = pc.or_(less, equal if wrong is None else pc.and_(equal, wrong))
+    return pc.sum(wrong).as_py() or 0
+
+
+def _summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([(name, _ARROW[kind]) for name, kind in _STRETCH.items()])
+    for batch in batches:
+        file, place = batch["file"].to_numpy(), batch["place"].to_numpy()
+        cuts = np.flatnonzero((np.diff(file) != 0) | (np.diff(place) != 1)) + 1
+        found = []
+        for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(file)]):
+            if end > begin:
+                rows = batch.slice(begin, end - begin)
+                span = pc.min_max(rows["row_key"]).as_py()
+                ends = {f"{name}_{key}": rows[key][at].as_py() for name, at in (("first", 0), ("last", -1)) for key in _KEYS}
+                found.append({"file": file[begin], "begin": place[begin], "region_id": rows["region_id"][0].as_py(),
+                              "cells": end - begin, "min_key": span["min"], "max_key": span["max"],
+                              "misordered": _not_after(rows), "misplaced": pc.sum(rows["misplaced"]).as_py() or 0, **ends})
+        yield pa.RecordBatch.from_pylist(found, schema=schema)
+
+
 def validate_cell_files(spark: SparkSession, path: str, regions: list[Region]) -> DataFrame:
     """Per region with cells: count, key range, misordered and misplaced cells.
 
     A cell is misordered when it is not strictly after the previous cell of
     the same file; misplaced when its key lies outside its directory's
-    region.  Row order within a file comes from the Parquet row index.
+    region.  Cells are checked where they are read, some thousand at a time;
+    only the ends of such a stretch are then compared with its neighbours', so
+    no cell is shuffled and a large file is checked by several tasks.
     """
-    cells = (spark.read.schema(CELL_FILE_SCHEMA).option("basePath", path).parquet(path)
-             .select("*", F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row")))
-    w = Window.partitionBy("_file").orderBy("_row")
-    prev = F.lag(F.struct("row_key", "family", "qualifier")).over(w)
-    here = F.struct("row_key", "family", "qualifier")
-    checked = cells.select(
-        "region_id", "row_key",
-        (prev.isNotNull() & (here <= prev)).alias("_misordered"),
-        (region_of(F.col("row_key"), regions) != F.col("region_id")).alias("_misplaced"))
-    return (checked.groupBy("region_id")
-                   .agg(F.count(F.lit(1)).alias("cells"),
-                        F.min("row_key").alias("min_key"),
-                        F.max("row_key").alias("max_key"),
-                        F.count_if("_misordered").alias("misordered"),
-                        F.count_if(F.coalesce(F.col("_misplaced"), F.lit(True))).alias("misplaced")))
+    inside = region_of(F.col("row_key"), regions) == F.col("region_id")
+    cells = read_cell_files(spark, path).select(
+        *_KEYS, "region_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"),
+        (~F.coalesce(inside, F.lit(False))).alias("misplaced"))
+    before = Window.partitionBy("file").orderBy("begin")
+    first, last = (F.struct(*[F.col(f"{end}_{key}").alias(key) for key in _KEYS]) for end in ("first", "last"))
+    return (cells.mapInArrow(_summarised, ", ".join(f"{name} {kind}" for name, kind in _STRETCH.items()))
+            .withColumn("misordered", F.col("misordered") + F.coalesce((first <= F.lag(last).over(before)).cast("long"), F.lit(0)))
+            .groupBy("region_id").agg(
+                F.sum("cells").alias("cells"), F.min("min_key").alias("min_key"), F.max("max_key").alias("max_key"),
+                F.sum("misordered").alias("misordered"), F.sum("misplaced").alias("misplaced")))
 
 
 def file_report(spark: SparkSession, path: str) -> DataFrame:

@@ -1,19 +1,16 @@
 """Quoted, delimited dumps in a code page such as GB2312.
 
-A whole table is written as CSV in the code page: a value holding the
-delimiter, a quote or a line break is put in double quotes with inner quotes
-doubled, so it survives; null is an empty unquoted field and the empty string
-is ``""``, so the two stay apart.  (Quoting every field would write both as
-``""``.)  The reader maps the unquoted empty field back to null through a
-marker built from NUL characters; a text value equal to that marker would
-read back as null.  The CSV writer would silently turn a character the code
-page lacks into ``?``; here every string passes through a strict encode
-first, so such a value stops the job before anything reaches the target.
+A whole table is written as comma-delimited text in the code page.  Every
+string stands in double quotes with inner quotes doubled, so delimiters, quotes
+and line breaks inside it survive; null is an empty field without quotes, which
+keeps it apart from the empty string.  The reader maps the unquoted empty field
+back to null through a marker built from NUL characters; a text value equal to
+that marker would read back as null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,28 +18,39 @@ from ..functions.render import TIMESTAMP_TEXT
 from . import fs
 
 _CSV = {
-    "sep": ",", "quote": '"', "escape": '"', "quoteAll": "false",
-    "escapeQuotes": "true", "nullValue": "", "emptyValue": '""',
+    "sep": ",", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd", "timestampFormat": TIMESTAMP_TEXT,
     "timestampNTZFormat": TIMESTAMP_TEXT, "lineSep": "\n",
 }
 
 
-def export_table_encoded(df: DataFrame, path: str, encoding: str = "GB2312") -> str:
-    """Replace ``path`` with the table dumped as quoted CSV in ``encoding``."""
-    spark = df.sparkSession
-    checked = []
+def quoted_line(df: DataFrame) -> Column:
+    """A row of ``df`` as one line of the dump."""
+    fields = []
     for f in df.schema.fields:
-        c = F.col(f.name)
+        value = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            # Encoding fails on an unencodable character; decoding gives the
-            # value back, so the written text is unchanged.
-            c = F.decode(F.encode(c, encoding), encoding)
-        checked.append(c.alias(f.name))
+            value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            value = F.date_format(value, TIMESTAMP_TEXT)
+        fields.append(F.coalesce(value.cast("string"), F.lit("")))
+    return F.concat_ws(",", *fields)
+
+
+def export_table_encoded(df: DataFrame, path: str, encoding: str = "GB2312") -> str:
+    """Replace ``path`` with the table dumped as quoted text in ``encoding``.
+
+    All lines are encoded once before any is written: a character that the code
+    page lacks stops the job and leaves nothing behind.
+    """
+    spark = df.sparkSession
+    # The bytes pass through the text writer as they are.
+    lines = df.select(F.encode(quoted_line(df), encoding).alias("value"))
+    lines.agg(F.sum(F.octet_length("value"))).collect()
     tmp = fs.sibling(path, "incoming")
     try:
-        df.select(*checked).write.options(**_CSV).option("encoding", encoding).csv(tmp)
+        lines.select(F.col("value").cast("string")).write.option("lineSep", "\n").text(tmp)
     except Exception:
         fs.delete_own(spark, tmp)
         raise
@@ -56,7 +64,7 @@ def export_table_encoded(df: DataFrame, path: str, encoding: str = "GB2312") ->
     return path
 
 
-# Read side: what an unquoted empty field stands for.
+# What the reader takes an unquoted empty field for.
 _NULL_MARK = "\u0000null\u0000"
 
 

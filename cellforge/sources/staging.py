@@ -14,7 +14,7 @@ and adds them back, one small row per split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_one_cr
@@ -85,6 +85,34 @@ def scan_columns() -> list:
             F.col("_metadata.file_block_start").alias("_block")]
 
 
+# The place of a line: later lines of a file have greater ones, and later files too.
+LINE_ORDER = ["file_path", "block", "row"]
+
+
+def read_ordered_lines(spark: SparkSession, path: str, root: str | None = None, encoding: str | None = None) -> DataFrame:
+    """Every line under ``path`` as (file_path, block, row, line), with its place but without its number.
+
+    A place is known as soon as a line is read; numbering takes a second read
+    of all files, to count the lines of earlier splits.
+    """
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+           .text(path).select(*scan_columns()))
+    return raw.select(_path_below(spark, root).alias("file_path"), F.col("_block").alias("block"),
+                      F.monotonically_increasing_id().alias("row"), _decoded(encoding).alias("line"))
+
+
+def _decoded(encoding: str | None) -> Column:
+    return F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
+
+
+def _path_below(spark: SparkSession, root: str | None) -> Column:
+    path = F.col("_file")
+    if root is None:
+        return path
+    prefix = _qualified(spark, root)
+    return F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
 def number_lines(raw: DataFrame, root: str | None = None, encoding: str | None = None,
                  broadcast_offsets: bool = True) -> DataFrame:
     """(file_path, line_no, line) of a text scan carrying ``scan_columns()``.
@@ -103,33 +131,28 @@ def number_lines(raw: DataFrame, root: str | None = None, encoding: str | None =
     if broadcast_offsets:
         offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_file", "_block"])
-    text = F.col("value")
-    if encoding:
-        text = F.decode(text.cast("binary"), encoding)
-    file_col = F.col("_file")
-    if root is not None:
-        prefix = _qualified(spark, root)
-        file_col = F.when(file_col.startswith(prefix), file_col.substr(len(prefix) + 1, 1 << 30)) \
-            .otherwise(file_col)
     return numbered.select(
-        file_col.alias("file_path"),
+        _path_below(spark, root).alias("file_path"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
-        text.alias("line"))
+        _decoded(encoding).alias("line"))
 
 
 def scan_staged(spark: SparkSession, dated_dir: str, header: str | None = None,
                 header_ignore_case: bool = False, root: str | None = None,
                 encoding: str | None = None, strip_cr: bool = True,
-                drop_blank: bool = True) -> DataFrame:
+                drop_blank: bool = True, numbered: bool = True) -> DataFrame:
     """Read one table's staged files for one data date, in file order.
 
     A missing or empty dated directory is an error.  One trailing carriage
     return is removed from each line; blank lines and lines equal to
-    ``header`` are dropped.  Other dates and tables are never read.
+    ``header`` are dropped.  Other dates and tables are never read.  Lines
+    come with their line_no, or without ``numbered`` with ``LINE_ORDER``, which
+    saves a second read of the files.
     """
     if not fs.has_files(spark, dated_dir):
         raise FileNotFoundError(f"nothing staged under {dated_dir}")
-    lines = read_numbered_lines(spark, dated_dir, root=root, encoding=encoding)
+    read = read_numbered_lines if numbered else read_ordered_lines
+    lines = read(spark, dated_dir, root=root, encoding=encoding)
     if strip_cr:
         lines = lines.withColumn("line", strip_one_cr(F.col("line")))
     if drop_blank:

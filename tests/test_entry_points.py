@@ -4,6 +4,8 @@ import os
 
 from cellforge.__main__ import jobs, main
 from cellforge.jobs.loads import load_table
+from cellforge.sources.store_table import CellTable
+from cellforge.spec import read_specs
 
 
 def test_every_job_is_listed(capsys):
@@ -22,6 +24,26 @@ def test_load_table_into_a_store_and_again(spark, small_dir, scratch):
     assert os.path.isdir(os.path.join(root, "hinput", "txn_risk_daily", "20191101"))
 
 
+def test_scheduled_loads_end_in_an_exit_code(spark, small_dir, scratch, capsys):
+    spec = read_specs(spark.read.parquet(os.path.join(small_dir, "load_specs.parquet")))["cst_info"]
+    staged = os.path.join(scratch, "hinput", "cst_info", "20191101")
+    os.makedirs(staged)
+    # Made-up dump lines, one of them too short.
+    with open(os.path.join(staged, "cst_info.txt"), "w") as file:
+        file.write(spec.delimiter.join(["C1"] + ["x"] * (len(spec.columns) - 1)) + "\nC2\n")
+    common = ["--settings", small_dir, "--store", os.path.join(scratch, "store"), "--root", scratch,
+              "--quarantine", os.path.join(scratch, "aside")]
+    assert main(["run", "db2", "cst_info", "20191101", *common]) == 0
+    assert f"{len(spec.columns) - 1} cells from the staged source" in capsys.readouterr().out
+    store = CellTable(spark, os.path.join(scratch, "store", "cst_info"))
+    before = store.current().collect()
+    for wrong, reason in ((["file", "cst_info", "20191301"], "20191301"), (["file", "cst_info"], "three arguments"),
+                          (["db2", "no_such_table", "20191101"], "no load settings"), (["db2", "cst_info", "20191102"], "nothing staged")):
+        assert main(["run", *wrong, *common]) == 99
+        assert reason in capsys.readouterr().err
+    assert store.current().collect() == before
+
+
 def test_unknown_table_is_refused(spark, small_dir, scratch):
     import pytest
 

@@ -1,5 +1,6 @@
 """Properties checked on generated rows and against brute-force versions."""
 
+import datetime as dt
 import string
 
 import pytest
@@ -10,7 +11,7 @@ from cellforge.jobs import regions as region_jobs
 from cellforge.jobs.common import Tables
 from cellforge.operators import records as rec
 from cellforge.operators.regions import (approx_quantile_keys, equal_split_ranks, merge_plan,
-                                         rank_keys, split_plan)
+                                         rank_keys, smallest_hashes, split_plan)
 from cellforge.operators.store import current_cells, version_diff
 
 current_cells_of = current_cells
@@ -112,6 +113,15 @@ def test_approx_split_keys_within_rank_error(spark, small_dir):
         assert abs(keys.index(k) - i * n / 8) <= 0.1 * n + 1
 
 
+def test_the_key_sketch_counts_a_repeated_key_once(spark):
+    # One key holds most rows and stands in every partition.
+    rows = spark.range(20000).select(F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).otherwise("hot").alias("row_key"))
+    hashes = {r.row_key: r.hash for r in rows.distinct().select("row_key", F.xxhash64("row_key", F.lit(17)).alias("hash")).collect()}
+    for size in (1, 300, 9000):
+        found = [r.row_key for r in smallest_hashes(rows.repartition(5), size).collect()]
+        assert found == sorted(hashes, key=hashes.get)[:size]
+
+
 def test_exact_split_keys(spark, small_dir):
     t = Tables(spark, small_dir)
     keys = sorted({r.req_id for r in t.risk_results.select("req_id").collect()},
@@ -251,3 +261,15 @@ def test_cells_do_not_depend_on_range_partitions(spark, small_dir):
     outs = [sorted(map(tuple, plan.build_cells(records, spec, t.regions("txn_risk"), partitions=n).collect()))
             for n in (1, 5, 17)]
     assert outs[0] == outs[1] == outs[2] and outs[0]
+
+
+def test_statements_are_filled_alike_for_one_table_and_for_all(spark):
+    from cellforge.jobs.settings import resolved_settings
+    from cellforge.spec import fill_statement
+
+    statements = ["\n\tselect 1 from x ;\n\n", " select a;; ", "select ';' from t", "a  ;", "", "  ;",
+                  "select * from t where d > 'date_begin' and d<date_end;", "select my_date_begin, date_end_x, date_end from t"]
+    rows = [(str(k), text, None, None, "in", "out") for k, text in enumerate(statements)]
+    specs = spark.createDataFrame(rows, "table_name string, statement string, month int, day int, input_file string, output_file string")
+    found = {r.table_name: r.sql for r in resolved_settings(specs, "20191101").collect()}
+    assert found == {str(k): fill_statement(text, dt.date(2019, 10, 1), dt.date(2019, 11, 1)) for k, text in enumerate(statements)}

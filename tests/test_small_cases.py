@@ -3,6 +3,8 @@
 import time
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +89,25 @@ def test_validation_counts_bad_files(spark, scratch):
     assert report.cells == 3 and report.misordered == 1 and report.misplaced == 2
 
 
+def test_misordered_cells_are_found_at_every_place(spark, scratch):
+    rng = random.Random(6)
+    cells = [(f"k{rng.randint(0, 9)}{k // 9:02}", rng.choice("fg"), rng.choice("AB"), "v", None, rng.randint(0, 1)) for k in range(200)]
+    path = os.path.join(scratch, "files")
+    spark.createDataFrame(cells, cellfiles.CELL_FILE_SCHEMA).coalesce(1).write.partitionBy("region_id").parquet(path)
+    before = {0: None, 1: None}
+    wrong = Counter()
+    for cell in sorted(cells, key=lambda c: c[5]):
+        wrong[cell[5]] += before[cell[5]] is not None and cell[:3] <= before[cell[5]]
+        before[cell[5]] = cell[:3]
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for size in ("1", "7", old):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+            assert {r.region_id: r.misordered for r in cellfiles.validate_cell_files(spark, path, REGIONS).collect()} == wrong
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
 @pytest.mark.parametrize("delimiter", ["|", "."])
 def test_literal_delimiters(spark, scratch, delimiter):
     spec = LoadSpec(table="people", family="cf", columns=("ID", "NAME", "AMT"), delimiter=delimiter,

@@ -29,8 +29,9 @@ def test_gb2312_round_trip_keeps_every_value(spark, scratch):
     encoded.export_table_encoded(df, path, "GB2312")
     back = encoded.read_table_encoded(spark, path, df.schema, "GB2312")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
-    raw = b"".join(open(os.path.join(path, f), "rb").read() for f in os.listdir(path) if f.endswith(".csv"))
-    assert "中文".encode("gb2312") in raw
+    raw = b"".join(open(os.path.join(path, f), "rb").read() for f in os.listdir(path) if f.startswith("part-"))
+    assert '"1","中文, 带逗号",2019-01-02,2019-01-02 03:04:05.000600\n'.encode("gb2312") in raw
+    assert b'"3","",2019-01-03' in raw and b'"4",,,\n' in raw and b'"5","  padded ",,\n' in raw
 
 
 def test_unencodable_value_fails_before_writing(spark, scratch):
@@ -38,7 +39,7 @@ def test_unencodable_value_fails_before_writing(spark, scratch):
     path = os.path.join(scratch, "dump")
     with pytest.raises(Exception):
         encoded.export_table_encoded(df, path, "GB2312")
-    assert not fs.exists(spark, path)
+    assert os.listdir(scratch) == []
 
 
 def test_jdbc_extract_partitions_do_not_change_rows(spark):
