@@ -1,14 +1,15 @@
 """Jobs that profile the source tables before they are loaded.
 
-Column profiles run as one global aggregation (partial per task, merged from
-one small row per task) and are then turned into one row per column.
+Column profiles turn columns into rows and aggregate these by column name; each
+task sends one small row per column.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,38 +20,35 @@ from .common import FIRST_MONTH, LAST_MONTH, Tables
 from .oracle_text import RISK_COLUMNS, latest_order, text_of
 
 
-def _per_column(df: DataFrame, metrics: dict[str, callable], columns: list[str]) -> DataFrame:
-    """Aggregate ``metrics`` for every column in one pass; one output row per column."""
-    aggs = []
-    for i, c in enumerate(columns):
-        for m, fn in metrics.items():
-            aggs.append(fn(c).alias(f"_{i}_{m}"))
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c.lower()).alias("column_name"),
-                              *[F.col(f"_{i}_{m}").cast("long").alias(m) for m in metrics])
-                     for i, c in enumerate(columns)])
-    return wide.select(F.explode(rows).alias("_r")).select("_r.*")
+def _per_column(df: DataFrame, metrics: dict[str, Callable[[str], Column]], columns: list[str]) -> DataFrame:
+    """Aggregate ``metrics`` over the values of every column; one output row per column.
+
+    The columns, all of one type, are turned into rows and aggregated by name,
+    which takes one aggregate per metric instead of one per metric and column.
+    A table without rows gives zeros.
+    """
+    found = (df.unpivot([], columns, "of_column", "value").groupBy("of_column")
+             .agg(*[fn("value").cast("long").alias(m) for m, fn in metrics.items()], F.lit(True).alias("seen")))
+    names = df.sparkSession.createDataFrame([(c, c.lower()) for c in columns], "of_column string, column_name string")
+    return names.join(found, "of_column", "left").select(
+        "column_name", *[F.when(F.col("seen"), F.col(m)).otherwise(0).alias(m) for m in metrics])
 
 
 def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source column: nulls, empty strings, the text NULL and padded values."""
     df = Tables(spark, data_dir).risk_results
-    types = {f.name: f.dataType for f in df.schema.fields}
+    # Of other types than text only nulls count, so any text without a finding stands for a value.
+    texts = df.select(*[f.name if isinstance(f.dataType, T.StringType) else F.when(F.col(f.name).isNotNull(), "-").alias(f.name)
+                        for f in df.schema.fields])
     # Padded: trimming space, tab, CR and LF from both ends changes the value.
     blanks = F.lit(" \t\r\n")
-
-    def only_text(c, cond):
-        if isinstance(types[c], T.StringType):
-            return F.count_if(cond(F.col(c)))
-        return F.lit(0)
-
     metrics = {
         "null_count": lambda c: F.count_if(F.col(c).isNull()),
-        "empty_count": lambda c: only_text(c, lambda x: x == ""),
-        "null_text_count": lambda c: only_text(c, lambda x: x == "NULL"),
-        "padded_count": lambda c: only_text(c, lambda x: (x != "") & (F.btrim(x, blanks) != x)),
+        "empty_count": lambda c: F.count_if(F.col(c) == ""),
+        "null_text_count": lambda c: F.count_if(F.col(c) == "NULL"),
+        "padded_count": lambda c: F.count_if((F.col(c) != "") & (F.btrim(F.col(c), blanks) != F.col(c))),
     }
-    return _per_column(df, metrics, df.columns)
+    return _per_column(texts, metrics, df.columns)
 
 
 def value_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
