@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import store as st
 from ..operators.records import dedup_last, to_cells
+from ..sources.store_table import rewrite_together
 from .common import CUSTOMER_TABLE, Tables, fresh_table, work_dir
 from .loads import CUSTOMER_CELLS_SQL
 from .store_reports import ENTRY, _all_entries, _store_tables
@@ -37,11 +38,11 @@ QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier O
 def restamp_wall_clock_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give entries stamped in wall-clock milliseconds the data date of their day.
 
-    Otherwise they would beat every later load.  Returns all entries after it.
+    Otherwise they would beat every later load.  The change takes effect for
+    all tables at once.  Returns all entries after it.
     """
     tables = _store_tables(spark, Tables(spark, data_dir), work_dir(spark, "restamp_wall_clock_versions"))
-    for table in tables.values():
-        table.rewrite(st.restamp_wall_clock(table.entries(), st.CELL))
+    rewrite_together([(table, st.restamp_wall_clock(table.entries(), st.CELL)) for table in tables.values()])
     return _all_entries(tables).select(*ENTRY)
 
 

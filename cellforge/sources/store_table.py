@@ -17,7 +17,8 @@ Small numbered lists, ``_live-<n>``, name the batches that make up the table;
 the highest number counts.  A change writes or moves its files into a new
 directory first and then adds the next list, which appears in one rename.  A
 reader therefore sees the table before or after a change, never between, and
-files that it has begun to read stay where they are.
+files that it has begun to read stay where they are.  ``rewrite_together``
+changes several tables in one such step.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,8 @@ class CellTable:
         if not lists:
             return {}
         found = json.loads(fs.read_text(self.spark, posixpath.join(self.path, lists[-1])))
+        if "mark" in found:
+            found = found["after" if fs.exists(self.spark, found["mark"]) else "before"]
         return {int(number): Batch(*batch) for number, batch in found.items()}
 
     def entries(self) -> DataFrame:
@@ -125,11 +128,12 @@ class CellTable:
         finally:
             fs.delete_file_own(self.spark, lock)
 
-    def _publish(self, batches: dict[int, Batch]) -> None:
-        """Make ``batches`` the table, in one step."""
+    def _publish(self, batches: dict[int, Batch], mark: str | None = None) -> None:
+        """Make ``batches`` the table, in one step: now, or once the file ``mark`` exists."""
         lists = self._lists()
         number = int(lists[-1][len(LIVE):]) + 1 if lists else 1
-        fs.write_text(self.spark, posixpath.join(self.path, f"{LIVE}{number:010d}"), json.dumps(batches))
+        content = {"mark": mark, "before": self.live(), "after": batches} if mark else batches
+        fs.write_text(self.spark, posixpath.join(self.path, f"{LIVE}{number:010d}"), json.dumps(content))
 
     def _write(self, entries: DataFrame, regions: list[Region] | None = None,
                dedupe: bool = False) -> dict[int, Batch]:
@@ -224,12 +228,34 @@ class CellTable:
         version they were loaded at, so a later rerun of a date still replaces
         its earlier loads.
         """
-        with self._writer():
-            live = self.live()
-            self._publish({n: Batch(b.files, live[n].version if n in live else None)
-                           for n, b in self._write(entries).items()})
+        rewrite_together([(self, entries)])
         return self
 
+    def _rewritten(self, entries: DataFrame) -> dict[int, Batch]:
+        live = self.live()
+        return {n: Batch(b.files, live[n].version if n in live else None) for n, b in self._write(entries).items()}
+
+
+def rewrite_together(changes: list[tuple[CellTable, DataFrame]]) -> None:
+    """Replace each table by its new entries, all tables in one step.
+
+    Every table first gets a list that holds its batches before and after the
+    change and names one common file; when that file appears, the change holds
+    for all of them.  If a step before that fails, all tables stay as they were.
+    """
+    with ExitStack() as writers:
+        for table, _ in changes:
+            writers.enter_context(table._writer())
+        after = [(table, table._rewritten(entries)) for table, entries in changes]
+        if len(after) > 1:
+            mark = posixpath.join(after[0][0].path, f"_change-{uuid.uuid4().hex[:12]}")
+            for table, batches in after:
+                table._publish(batches, mark)
+            fs.create_new(after[0][0].spark, mark)
+        # From here on no table depends on the common file.
+        for table, batches in after:
+            table._publish(batches)
+
 
 def bulk_load(spark: SparkSession, files_dir: str, table_path: str, version: int,
               replace_loads: bool = False) -> DataFrame:

@@ -9,7 +9,8 @@ from cellforge.jobs import raw_dumps, store_changes
 from cellforge.jobs.common import Tables
 from cellforge.jobs.oracle_text import fill
 from cellforge.operators import store as st
-from cellforge.sources.store_table import CellTable
+from cellforge.sources import fs
+from cellforge.sources.store_table import CellTable, rewrite_together
 
 from sqlcheck import assert_matches
 
@@ -88,3 +89,28 @@ def test_mirroring_twice_changes_nothing(spark, scratch):
         assert sorted((r.row_key, r.qualifier, r.version, r.cell_value) for r in table.entries().collect()) == [
             ("a", "x", 5, "1"), ("a", "x", 7, "2"), ("a", "y", 9, "new"), ("b", "x", 9, "")]
         assert before.count() == 4  # a reader that began earlier still finds its files
+
+
+def test_tables_change_together_or_not_at_all(spark, scratch, monkeypatch):
+    schema = "row_key string, family string, qualifier string, version long, cell_value string"
+    entry = lambda value: spark.createDataFrame([("k", "f", "Q", 1, value)], schema)
+    tables = [CellTable(spark, os.path.join(scratch, name)).create(entry("old")) for name in ("one", "two")]
+    values = lambda: [r.cell_value for table in tables for r in table.current().collect()]
+    create, seen = fs.create_new, []
+
+    def watched(spark, path):
+        if "_change-" not in path:
+            return create(spark, path)
+        seen.append(values())
+        if len(seen) == 1:
+            raise OSError("the disk is full")
+        done = create(spark, path)
+        seen.append(values())
+        return done
+
+    monkeypatch.setattr(fs, "create_new", watched)
+    with pytest.raises(OSError):
+        rewrite_together([(table, entry("lost")) for table in tables])
+    assert values() == ["old"] * 2
+    rewrite_together([(table, entry("new")) for table in tables])
+    assert seen == [["old"] * 2, ["old"] * 2, ["new"] * 2] and values() == ["new"] * 2
