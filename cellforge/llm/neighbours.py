@@ -99,8 +99,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = 20) ->
 
     ``vectors`` has vec_id and embedding.  Nearness is the inner product in
     double precision; equal scores are ordered by vec_id.  A query is no
-    neighbour of itself.  If a shard has fewer than ``nearest`` vectors within
-    the radius, all of it are ranked, so no query goes short.
+    neighbour of itself.  Queries with fewer than ``nearest`` vectors within the
+    radius, in the whole table, are compared with all vectors afterwards, so no
+    query goes short.
 
     Codes are learned from a bounded sample; every vector is indexed.  Queries
     meet the index in blocks, each pair of a block and a shard in one task.
@@ -117,32 +118,44 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = 20) ->
     rows = rows.where(F.size("embedding") == sizes["size"])
     sample = rows.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()["embedding"]
     code = learn_code(np.stack(sample.to_list()), sizes["n"], nearest)
-    shards, blocks = -(-sizes["n"] // SHARD_ROWS), max(1, -(-sizes["queries"] // BLOCK_QUERIES))
-
-    def search(table: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if table.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, stored = table["vec_id"].to_numpy(), np.stack(table["embedding"].to_list())
-        index = MultiIndex(code.codes(stored), code.radius)
-        asked = np.stack(queries["embedding"].to_list())
-        found = []
-        for query_id, vector, bits in zip(queries["vec_id"], asked, code.codes(asked)):
-            near = index.within(bits)
-            near = near[ids[near] != query_id]
-            if len(near) < nearest:
-                near = np.flatnonzero(ids != query_id)
-            # Summed per row, so that equal vectors score exactly the same.
-            score = (stored[near] * vector).sum(axis=1)
-            best = np.lexsort((ids[near], -score))[:nearest]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": score[best]}))
-        return pd.concat(found)
-
-    deal = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    table = rows.dropDuplicates(["vec_id"]).select("vec_id", "embedding", deal(shards).alias("shard"), every(blocks).alias("block"))
-    queries = rows.where("asks").dropDuplicates(["vec_id"]).select(
-        "vec_id", "embedding", deal(blocks).alias("block"), every(shards).alias("shard"))
-    found = table.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInPandas(search, schema)
+    shards = -(-sizes["n"] // SHARD_ROWS)
+
+    def searching(within_radius: bool):
+        def search(table: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+            if table.empty or queries.empty:
+                return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            ids, stored = table["vec_id"].to_numpy(), np.stack(table["embedding"].to_list())
+            index = MultiIndex(code.codes(stored), code.radius) if within_radius else None
+            asked = np.stack(queries["embedding"].to_list())
+            found = []
+            for query_id, vector, bits in zip(queries["vec_id"], asked, code.codes(asked)):
+                near = index.within(bits) if index else np.arange(len(ids))
+                near = near[ids[near] != query_id]
+                # Summed per row, so that equal vectors score exactly the same.
+                score = (stored[near] * vector).sum(axis=1)
+                best = np.lexsort((ids[near], -score))[:nearest]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": score[best]}))
+            return pd.concat(found)
+        return search
+
+    def answers(queries: DataFrame, count: int, within_radius: bool) -> DataFrame:
+        """The best vectors of each shard for each query; every block of queries meets every shard."""
+        blocks = max(1, -(-count // BLOCK_QUERIES))
+        deal = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+        every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+        table = stored.select("vec_id", "embedding", deal(shards).alias("shard"), every(blocks).alias("block"))
+        asked = queries.select("vec_id", "embedding", deal(blocks).alias("block"), every(shards).alias("shard"))
+        return (table.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+                .applyInPandas(searching(within_radius), schema))
+
+    stored = rows.dropDuplicates(["vec_id"])
+    queries = rows.where("asks").dropDuplicates(["vec_id"])
+    found = saved(answers(queries, sizes["queries"], True))
+    enough = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("n")).where(F.col("n") >= nearest)
+    short = saved(queries.join(enough, "vec_id", "left_anti"))
+    left = short.count()
+    if left:
+        found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(answers(short, left, False))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
             .select("query_id", "rank", "vec_id", "score"))
