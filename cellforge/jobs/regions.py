@@ -67,7 +67,7 @@ def compute_split_keys(spark: SparkSession, data_dir: str, regions: int = 8) ->
 
 
 def approx_split_keys(spark: SparkSession, data_dir: str, regions: int = 8) -> DataFrame:
-    """Near-equal split keys from a bounded sample of the distinct request keys."""
+    """Near-equal split keys from one pass over the request keys."""
     t = Tables(spark, data_dir)
     keys = rg.approx_quantile_keys(t.risk_results.select(F.col("req_id").alias("row_key")), regions)
     return spark.createDataFrame([(i, k) for i, k in enumerate(keys, start=1)],
