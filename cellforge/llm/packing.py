@@ -11,8 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Documents packed together by one task.
-GROUP_DOCS = 4000
+# Bytes of text packed together by one task, which are at least as many as its
+# tokens.  Every document counts DOC_BYTES more for its row.
+GROUP_BYTES, DOC_BYTES = 16 << 20, 1 << 10
 # Where byte-level BPE cuts a text before it merges bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 # A token's attention to others, relative to its own cost, at full length.
@@ -88,12 +89,15 @@ def pack_lengths(lengths: list[int], limit: int) -> list[tuple[int, int, int, in
     As few sequences as can hold all tokens are opened.  Pieces go, longest
     first, to the cheapest sequence that has room; the cost of a piece is
     linear in its tokens plus quadratic for their attention.  A piece that
-    fits nowhere is cut to fill the emptiest sequence.
+    fits nowhere is cut to fill the emptiest sequence.  A piece of ``limit``
+    tokens is a sequence by itself and is not compared with others.
     """
-    opened = -(-sum(lengths) // limit)
+    full = [k for k, length in enumerate(lengths) if length == limit]
+    placed = [(piece, 0, limit, sequence, 0) for sequence, piece in enumerate(full)]
+    rest = [k for k, length in enumerate(lengths) if length != limit]
+    opened = -(-sum(lengths[k] for k in rest) // limit)
     cost, room = np.zeros(opened), np.full(opened, limit)
-    placed = []
-    for piece in sorted(range(len(lengths)), key=lambda k: -lengths[k]):
+    for piece in sorted(rest, key=lambda k: -lengths[k]):
         at, left = 0, lengths[piece]
         while left:
             fits = np.where(room >= left, cost, np.inf)
@@ -101,7 +105,7 @@ def pack_lengths(lengths: list[int], limit: int) -> list[tuple[int, int, int, in
             if fits[sequence] == np.inf:
                 sequence = int(room.argmax())
             size = min(left, int(room[sequence]))
-            placed.append((piece, at, size, sequence, limit - int(room[sequence])))
+            placed.append((piece, at, size, len(full) + sequence, limit - int(room[sequence])))
             cost[sequence] += size + ATTENTION * size * size / limit
             room[sequence] -= size
             at, left = at + size, left - size
@@ -113,14 +117,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, limit: int
 
     A document is its text's token ids and ``end_id``; ``ids`` are little-endian
     32-bit numbers.  No sequence is longer than ``limit``, and within each
-    group of documents that are packed together only the spare room of one
-    sequence stays empty.  Documents are dealt to groups by hash, a few
-    thousand each, so tasks keep their size when the table grows.
+    group of pieces that are packed together only the spare room of one
+    sequence stays empty.  Pieces are dealt to groups by hash, and there are
+    as many groups as the bytes of all texts need, so tasks keep their size
+    when the table or its documents grow.
 
-    A null or empty text is ``end_id`` alone.  A repeated row is packed again.
-    Other columns are ignored.
+    A null or empty text is ``end_id`` alone.  A very long text is spread over
+    many groups.  A repeated row is packed again.  Other columns are ignored.
     """
-    groups = max(1, -(-docs.count() // GROUP_DOCS))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + DOC_BYTES
+    groups = max(1, -(-(docs.agg(F.sum(size)).first()[0] or 0) // GROUP_BYTES))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "start"], kind="stable").reset_index(drop=True)
@@ -135,6 +141,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, limit: int
                       for k, a, n in zip(placed["piece"], placed["from"], placed["length"])]
         return out
 
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
+    part = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups))
     return (token_pieces(docs, tokenizer, end_id, limit).withColumn("part", part)
             .groupBy("part").applyInPandas(pack, PIECES))
