@@ -168,3 +168,24 @@ def mirror_cells(entries: DataFrame, cells: DataFrame, version: int) -> DataFram
     kept = entries.join(same.select(*CELL), CELL, "left_semi")
     new = cells.join(same, CELL, "left_anti").withColumn("version", F.lit(version).cast("long"))
     return kept.unionByName(new, allowMissingColumns=True)
+
+
+def record_history(entries: DataFrame, qualifiers: list[str]) -> DataFrame:
+    """Whole records with their period: row_key, valid_from, valid_to and a column per qualifier.
+
+    A record holds per qualifier the value of the highest version so far, null
+    before the first.  It begins at the row's first version and at each later
+    one that changes a value; ``valid_to`` is where the next one begins, null
+    for the last.  Versions are data dates (see ``restamp_wall_clock``), with one
+    entry per cell and version, so a row has at most one record per day.
+    """
+    row = Window.partitionBy("row_key").orderBy("version")
+    names = list(qualifiers)
+    states = (entries.where(F.col("qualifier").isin(names))
+              .groupBy("row_key", "version").pivot("qualifier", names).agg(F.first("cell_value", ignorenulls=True))
+              .select("row_key", "version", *[F.last(F.col(f"`{q}`"), True).over(row).alias(q) for q in names])
+              .withColumn("_state", F.struct(*[F.col(f"`{q}`") for q in names])))
+    return (states.withColumn("_previous", F.lag("_state").over(row))
+            .where(~F.col("_state").eqNullSafe(F.col("_previous")))
+            .select("row_key", F.col("version").alias("valid_from"), F.lead("version").over(row).alias("valid_to"),
+                    *[F.col(f"`{q}`") for q in names]))
