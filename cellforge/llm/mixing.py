@@ -56,7 +56,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
 def _grade(importance: Column) -> Column:
     """``importance`` as a number of quarter powers of two, from 2^-8 to 2^8."""
     known = F.when(importance > 0, F.least(importance, F.lit(256.0)))
-    return F.round(4 * F.log2(F.greatest(F.coalesce(known, F.lit(0.0)), F.lit(1 / 256)))).cast("int")
+    grade = F.round(4 * F.log2(F.greatest(F.coalesce(known, F.lit(0.0)), F.lit(1 / 256)))).cast("int")
+    # Never null, so that a join needs no filter that would count a text's words once more.
+    return F.coalesce(grade, F.lit(-32))
 
 
 def _odds(share: Column) -> Column:
