@@ -19,11 +19,11 @@ import argparse
 import inspect
 import json
 
-from .jobs import (log_reports, loads, raw_dumps, regions, settings, source_reports, staging_reports,
+from .jobs import (history, log_reports, loads, raw_dumps, regions, settings, source_reports, staging_reports,
                    store_changes, store_reports, streams)
 from .session import build_session
 
-_MODULES = (loads, store_reports, store_changes, raw_dumps, source_reports, staging_reports, log_reports, settings,
+_MODULES = (loads, store_reports, store_changes, history, raw_dumps, source_reports, staging_reports, log_reports, settings,
             regions, streams)
 
 
