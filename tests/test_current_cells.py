@@ -1,0 +1,30 @@
+"""A table's current cells: rows go through the shuffle whole and every cell keeps its newest entry."""
+
+import os
+import random
+
+from cellforge.operators.store import current_cells, current_cells_of_rows
+from cellforge.sources.store_table import CellTable
+
+ENTRY = "row_key string, family string, qualifier string, version long, batch long, cell_value string"
+SHOWN = ["row_key", "family", "qualifier", "version", "cell_value"]
+
+
+def test_newest_entries_in_any_order_and_with_copies(spark):
+    rng = random.Random(5)
+    rows = [(f"k{rng.randrange(9)}", rng.choice("fg"), f"q{rng.randrange(5)}", rng.randrange(6), rng.randrange(3)) for _ in range(900)]
+    rows = [(*row, f"value {row[3]} {row[4]}") for row in rows] + [("", "f", "", 1, 0, "")]
+    wanted = sorted(map(tuple, current_cells(spark.createDataFrame(rows, ENTRY)).select(*SHOWN).collect()))
+    for order in (rows, sorted(rows), sorted(rows, reverse=True)):
+        entries = spark.createDataFrame(order, ENTRY).coalesce(2)
+        assert sorted(map(tuple, current_cells_of_rows(entries, 3).select(*SHOWN).collect())) == wanted
+    assert current_cells_of_rows(spark.createDataFrame([], ENTRY), 1).count() == 0
+
+
+def test_less_is_shuffled_than_one_record_per_cell(spark, scratch):
+    cells = [(f"k{k}", "f", f"q{q:02d}", 1, "v") for k in range(50) for q in range(60)]
+    table = CellTable(spark, os.path.join(scratch, "store")).create(
+        spark.createDataFrame(cells, "row_key string, family string, qualifier string, version long, cell_value string"))
+    plan = table.current()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.index("Generate inline") < plan.index("Exchange ") < plan.index("MapInArrow")
+    assert table.current().count() == len(cells)
